@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import MISSING_LABEL
+from starmart.functions.money import revenue_cents
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.dimensions import (
     customer_geo,
@@ -87,7 +88,8 @@ def sales_lines(sources: dict[str, DataFrame]) -> DataFrame:
 
     Columns: order_id, order_item_id, product_id, seller_id, price, freight, order_status,
     purchase_ts, purchase_date, customer_id, customer_unique_id, customer_city, customer_state,
-    customer_zip, category, seller_city, seller_state, seller_zip.
+    customer_zip, category, seller_city, seller_state, seller_zip, and line_revenue (price +
+    freight as an exact decimal).
 
     The row set equals that of the sales fact, and ``category`` is the label its product key
     points to; reports that need attributes rather than keys read this, skipping key generation.
@@ -105,6 +107,7 @@ def sales_lines(sources: dict[str, DataFrame]) -> DataFrame:
         items.join(orders, "order_id", "inner")
         .join(labels, "product_id", "inner")
         .join(sellers, "seller_id", "inner")
+        .withColumn("line_revenue", revenue_cents(F.col("price"), F.col("freight")))
     )
 
 

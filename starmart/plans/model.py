@@ -130,12 +130,14 @@ def model_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = one if counts is None else counts.unionByName(one)
-    extras = model["dim_customer"].agg(
-        F.count_if(F.col("geo_key").isNull()).alias("customers_without_geo")
-    ).crossJoin(
-        model["dim_product"].agg(F.count_if(F.col("category") == MISSING_LABEL).alias("products_na"))
+    without_geo = model["dim_customer"].where(F.col("geo_key").isNull()).count()
+    products_na = model["dim_product"].where(F.col("category") == MISSING_LABEL).count()
+    return counts.select(
+        "table_name",
+        "row_count",
+        F.lit(without_geo).cast("bigint").alias("customers_without_geo"),
+        F.lit(products_na).cast("bigint").alias("products_na"),
     )
-    return counts.crossJoin(extras)
 
 
 def star_schema_build(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
