@@ -36,8 +36,8 @@ def test_csv_bad_cells_become_null_and_are_counted(spark, scratch):
     _write(f"{scratch}/t/part.csv", "fee,amt,k\nNaN,abc,7\n,,x\n")
     typed = type_columns(csv_reader(spark).load(f"{scratch}/t"), SCHEMA)
     rows = sorted(typed.checked.collect(), key=lambda r: str(r.k))
-    assert rows[0].k == 7 and rows[0].amt is None and math.isnan(rows[0].fee) and rows[0].__bad_cells == 1
-    assert rows[1].k is None and rows[1].amt is None and rows[1].fee is None and rows[1].__bad_cells == 1
+    assert rows[0].k == 7 and rows[0].amt is None and math.isnan(rows[0].fee) and rows[0]["__bad_cells"] == 1
+    assert rows[1].k is None and rows[1].amt is None and rows[1].fee is None and rows[1]["__bad_cells"] == 1
 
 
 def test_csv_keeps_empty_string_apart_from_null(spark, scratch):
