@@ -38,3 +38,10 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/starmart/{job}/{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
