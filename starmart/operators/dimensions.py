@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.labels import MISSING_LABEL, category_label
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.keys import add_surrogate_key
+from starmart.operators.keys import add_surrogate_key, known_rows, remember_rows
 
 # Bounding box of the marketplace's country, degrees; points outside it are outliers.
 LAT_RANGE = (-34.0, 6.0)
@@ -80,7 +80,7 @@ def robust_geo_dimension(geolocation: DataFrame) -> DataFrame:
 
 def geo_lookup(dim_geo: DataFrame) -> DataFrame:
     """``zip_prefix -> geo_key`` with a size-checked broadcast (zip prefixes are a bounded set)."""
-    return broadcast_if_small(dim_geo.select("zip_prefix", "geo_key"))
+    return broadcast_if_small(dim_geo.select("zip_prefix", "geo_key"), rows=known_rows(dim_geo))
 
 
 def with_geo_key(df: DataFrame, zip_col: str, geo: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def date_dimension(orders: DataFrame, weekday: bool = False) -> DataFrame:
             F.date_format(d, "EEEE").alias("weekday_name"),
             F.date_format(d, "yyyy-MM").alias("year_month"),
         ]
-    return keyed.select(*cols)
+    return remember_rows(keyed.select(*cols), known_rows(keyed))
 
 
 def order_status_dimension(orders: DataFrame) -> DataFrame:

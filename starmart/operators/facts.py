@@ -25,6 +25,7 @@ from starmart.operators.dimensions import (
     seller_geo,
 )
 from starmart.operators.joins import broadcast_if_small
+from starmart.operators.keys import known_rows
 
 FACT_COLUMNS = ["product_key", "customer_key", "seller_key", "date_key", "order_id", "price", "freight"]
 
@@ -34,8 +35,10 @@ def measure_ok(c: Column) -> Column:
 
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id: repeated order rows are exact copies, so any copy will do."""
-    return orders.dropDuplicates(["order_id"])
+    """One row per order_id. Rows sharing an order_id are exact copies in the export, so a
+    distinct over whole rows is enough; it plans as a hash aggregate on grouping keys alone,
+    combined on each task before the shuffle (a key resent many times shrinks early)."""
+    return orders.distinct()
 
 
 def parsed_orders(orders: DataFrame) -> DataFrame:
@@ -145,7 +148,8 @@ def order_keys(sources: dict[str, DataFrame], model: dict[str, DataFrame]) -> Da
     """order_id -> (customer_key, date_key, person) for every order that can carry fact lines."""
     cust = customer_keys(sources["customers"], model["dim_geo"], model["dim_customer"])
     dates = broadcast_if_small(
-        model["dim_date"].select(F.col("calendar_date").alias("purchase_date"), "date_key")
+        model["dim_date"].select(F.col("calendar_date").alias("purchase_date"), "date_key"),
+        rows=known_rows(model["dim_date"]),
     )
     persons = sources["customers"].select("customer_id", "customer_unique_id")
     return (

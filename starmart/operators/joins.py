@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None
+) -> DataFrame:
     """Hint ``lookup`` for broadcast only when it has at most ``max_rows`` rows.
 
-    Counting costs one pass over the lookup, which should therefore be a materialized dimension
-    (checkpointed or cached), never a large lazy plan.
+    ``rows`` is the lookup's row count when already known (dimensions know theirs from key
+    generation). Otherwise counting costs one pass over the lookup, which should therefore be a
+    materialized dimension, never a large lazy plan.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if rows is None:
+        rows = lookup.limit(max_rows + 1).count()
+    if rows <= max_rows:
         return F.broadcast(lookup)
     return lookup

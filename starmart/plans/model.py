@@ -12,6 +12,7 @@ The model is five dimensions and one fact:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,15 +33,22 @@ TOP_CATEGORIES_SQL = (Path(__file__).with_name("top_categories.sql")).read_text(
 
 def build_dimensions(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five dimensions. Each is materialized once in the checkpoint folder by key generation
-    and reused by the fact build, the writes and the reports without recomputation."""
+    and reused by the fact build, the writes and the reports without recomputation.
+
+    Geography comes first (customers and sellers hang off it); the other four do not depend on
+    each other, so their Spark jobs are submitted concurrently and share the cluster's slots.
+    """
     dim_geo = dims.geo_dimension(sources["geolocation"])
-    return {
-        "dim_geo": dim_geo,
-        "dim_customer": dims.customer_dimension(sources["customers"], dim_geo),
-        "dim_product": dims.product_dimension(sources["products"], sources["category_translation"]),
-        "dim_seller": dims.seller_dimension(sources["sellers"], dim_geo),
-        "dim_date": dims.date_dimension(sources["purchase_orders"]),
+    builders = {
+        "dim_customer": lambda: dims.customer_dimension(sources["customers"], dim_geo),
+        "dim_product": lambda: dims.product_dimension(sources["products"], sources["category_translation"]),
+        "dim_seller": lambda: dims.seller_dimension(sources["sellers"], dim_geo),
+        "dim_date": lambda: dims.date_dimension(sources["purchase_orders"]),
     }
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(build) for name, build in builders.items()}
+        built = {name: f.result() for name, f in futures.items()}
+    return {"dim_geo": dim_geo, **built}
 
 
 def build_model(sources: dict[str, DataFrame], match: str = "grain") -> dict[str, DataFrame]:
