@@ -9,12 +9,6 @@ all typing happens afterwards in Spark, by header name, as for plain CSV.
 
 from __future__ import annotations
 
-import csv
-import fnmatch
-import io
-import zipfile
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,35 +18,6 @@ from starmart.sources.csv import type_columns
 _BATCH_ROWS = 10_000
 
 
-def _member_rows(content: bytes, member_glob: str, columns: list[str]) -> Iterator[list[list[str | None]]]:
-    """Data rows of every matching member, as text columns in ``columns`` order, in batches."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for info in archive.infolist():
-            base = info.filename.rsplit("/", 1)[-1]
-            if info.is_dir() or not fnmatch.fnmatchcase(base, member_glob):
-                continue
-            with archive.open(info) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-                reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-                header = next(reader, None)
-                if header is None:
-                    continue
-                missing = [c for c in columns if c not in header]
-                if missing:
-                    raise ValueError(f"{info.filename}: declared columns missing from header: {missing}")
-                idx = [header.index(c) for c in columns]
-                batch: list[list[str | None]] = []
-                for record in reader:
-                    if not record:
-                        continue
-                    batch.append([record[i] if i < len(record) else None for i in idx])
-                    if len(batch) >= _BATCH_ROWS:
-                        yield batch
-                        batch = []
-                if batch:
-                    yield batch
-
-
 def read_zipped_csv(
     spark: SparkSession, path: str, member_glob: str, schema: StructType, table: str = "table"
 ) -> DataFrame:
@@ -61,12 +26,51 @@ def read_zipped_csv(
     text_schema = StructType([StructField(c, StringType()) for c in columns])
     arrow_schema = pa.schema([pa.field(c, pa.string()) for c in columns])
 
-    def explode_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                for rows in _member_rows(content, member_glob, columns):
+    batch_rows = _BATCH_ROWS
+
+    # Runs on executors; self-contained (imports inside) so they need not install this package.
+    def explode_archives(batches):
+        import csv as csv_mod
+        import fnmatch as fn
+        import io as io_mod
+        import zipfile as zf
+
+        import pyarrow as pa_mod
+
+        def member_rows(content):
+            with zf.ZipFile(io_mod.BytesIO(content)) as archive:
+                for info in archive.infolist():
+                    base = info.filename.rsplit("/", 1)[-1]
+                    if info.is_dir() or not fn.fnmatchcase(base, member_glob):
+                        continue
+                    with archive.open(info) as raw:
+                        text = io_mod.TextIOWrapper(raw, encoding="utf-8", newline="")
+                        reader = csv_mod.reader(text, quoting=csv_mod.QUOTE_NOTNULL)
+                        header = next(reader, None)
+                        if header is None:
+                            continue
+                        missing = [c for c in columns if c not in header]
+                        if missing:
+                            raise ValueError(f"{info.filename}: declared columns missing from header: {missing}")
+                        idx = [header.index(c) for c in columns]
+                        batch = []
+                        for record in reader:
+                            if not record:
+                                continue
+                            batch.append([record[i] if i < len(record) else None for i in idx])
+                            if len(batch) >= batch_rows:
+                                yield batch
+                                batch = []
+                        if batch:
+                            yield batch
+
+        for arrow_batch in batches:
+            for content in arrow_batch.column("content").to_pylist():
+                for rows in member_rows(content):
                     cols = list(zip(*rows))
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in cols], schema=arrow_schema)
+                    yield pa_mod.RecordBatch.from_arrays(
+                        [pa_mod.array(c, pa_mod.string()) for c in cols], schema=arrow_schema
+                    )
 
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path).select("content")
     text = archives.mapInArrow(explode_archives, text_schema)
