@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import add_surrogate_key
+from starmart.operators.keys import add_surrogate_key, known_rows
 
 
 def top_per_group(
@@ -30,7 +30,7 @@ def equal_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int, n
     """Add ``name`` in 1..groups: NTILE(groups) over the whole frame, computed without one task."""
     rank_col = f"__{name}_rank"
     ranked = add_surrogate_key(df, rank_col, order_by)
-    n = ranked.count()
+    n = known_rows(ranked)
     base = F.lit(n // groups)
     extra = F.lit(n % groups)
     i = F.col(rank_col) - 1

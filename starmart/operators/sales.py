@@ -443,8 +443,8 @@ def new_vs_returning_revenue(lines: DataFrame) -> DataFrame:
 
 def rfm_scores(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 (five near-equal groups per measure)."""
-    persons = person_summary(lines)
-    reference_day = lines.agg(F.max("purchase_date")).first()[0]
+    persons = person_summary(lines).persist()
+    reference_day = persons.agg(F.max("last_purchase")).first()[0]
     base = persons.select(
         "customer_unique_id",
         F.datediff(F.lit(reference_day), F.col("last_purchase")).cast("int").alias("recency_days"),
@@ -456,19 +456,20 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         [-F.col("recency_days"), F.col("customer_unique_id")],
         5,
         "r_score",
-    ).select("customer_unique_id", "r_score")
+    )
     f = equal_groups(
         base.select("customer_unique_id", "frequency"), ["frequency", "customer_unique_id"], 5, "f_score"
-    ).select("customer_unique_id", "f_score")
+    )
     m = equal_groups(
         base.select("customer_unique_id", "monetary_exact"),
         ["monetary_exact", "customer_unique_id"],
         5,
         "m_score",
-    ).select("customer_unique_id", "m_score")
+    )
+    # the three rankings are stored tables by now; the summary is no longer needed
+    persons.unpersist()
     return (
-        base.join(r, "customer_unique_id")
-        .join(f, "customer_unique_id")
+        r.join(f, "customer_unique_id")
         .join(m, "customer_unique_id")
         .select(
             "customer_unique_id",

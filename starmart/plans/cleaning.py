@@ -10,6 +10,7 @@ from starmart.functions.text import city_normal_form
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.facts import distinct_orders, rejected_items
 from starmart.operators.quality import ACCEPTED_ORDER_STATUSES
+from starmart.sources.store import write_counted
 from starmart.sources.tables import SOURCE_SCHEMAS, conform, load_sources
 from starmart.workspace import work_dir
 
@@ -50,10 +51,8 @@ def dedupe_source_rows(spark: SparkSession, source_dir: str, output_root: str |
     s = load_sources(spark, source_dir, ["purchase_orders", "order_items"])
     out = None
     for name in ("purchase_orders", "order_items"):
-        path = f"{root}/{name}"
-        s[name].distinct().write.mode("overwrite").parquet(path)
         rows_in = s[name].count()
-        rows_out = spark.read.parquet(path).count()
+        rows_out = write_counted(s[name].distinct(), f"{root}/{name}")
         one = spark.createDataFrame(
             [(name, rows_in, rows_out, rows_in - rows_out)],
             "table_name string, rows_in bigint, rows_out bigint, removed bigint",

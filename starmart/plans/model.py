@@ -152,20 +152,11 @@ def star_schema_build(spark: SparkSession, source_dir: str, output_root: str | N
     """Build the model from the seven sources, store it, register it for SQL, report rows written."""
     root = output_root or work_dir(spark, "star_schema_build")
     model = build_model(load_sources(spark, source_dir))
-    paths = write_model(model, root)
-    stored = read_model(spark, root, MODEL_TABLES)
-    register_views(stored)
-    counts = [
-        stored[name].agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in MODEL_TABLES
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    del paths
-    return out
+    written = write_model(model, root)
+    register_views(read_model(spark, root, MODEL_TABLES))
+    return spark.createDataFrame(
+        [(name, written[name]) for name in MODEL_TABLES], "table_name string, row_count bigint"
+    )
 
 
 def top_categories_2018(spark: SparkSession, source_dir: str) -> DataFrame:

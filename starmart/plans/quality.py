@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -10,6 +12,7 @@ from starmart.functions.timestamps import parse_wallclock, wallclock_failure_kin
 from starmart.operators import quality as q
 from starmart.operators.dimensions import LAT_RANGE, LNG_RANGE
 from starmart.operators.facts import distinct_orders
+from starmart.sources.store import write_counted
 from starmart.sources.tables import load_sources
 from starmart.workspace import work_dir
 
@@ -64,15 +67,19 @@ def quality_checks(sources: dict[str, DataFrame]) -> list[q.Check]:
 def run_quality_suite(spark: SparkSession, sources: dict[str, DataFrame], side_output_root: str) -> DataFrame:
     """Write each check's violating rows under ``side_output_root`` and summarize the counts.
 
-    Counting reads the written side output back (Parquet footers), so each check's plan runs
-    once. The summary holds one small row per check.
+    Each check's violations are counted while they are written, so each check's plan runs
+    once; the checks are independent jobs and are submitted concurrently. The summary holds one
+    small row per check.
     """
-    rows = []
-    for check in quality_checks(sources):
-        path = f"{side_output_root}/{check.table_name}__{check.check_name}__{check.column_names.replace(',', '_')}"
-        check.violations.write.mode("overwrite").parquet(path)
-        n = spark.read.parquet(path).count()
-        rows.append((check.table_name, check.check_name, check.column_names, n, n == 0))
+    checks = quality_checks(sources)
+
+    def run(check: q.Check) -> int:
+        name = f"{check.table_name}__{check.check_name}__{check.column_names.replace(',', '_')}"
+        return write_counted(check.violations, f"{side_output_root}/{name}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        counts = list(pool.map(run, checks))
+    rows = [(c.table_name, c.check_name, c.column_names, n, n == 0) for c, n in zip(checks, counts)]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 

@@ -12,8 +12,10 @@ one run. Moves are metadata operations of the Hadoop file system, not rewrites.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_MARKER = "_COMMITTED"
 STAGING = "_staging"
@@ -82,8 +84,21 @@ def recover(spark: SparkSession, root: str) -> list[str]:
     return finished
 
 
-def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, str]:
-    """Write every table of ``model`` under ``root`` as one consistent set; returns table paths."""
+def write_counted(df: DataFrame, path: str) -> int:
+    """Overwrite ``path`` with ``df`` as Parquet and return the number of rows written.
+
+    The count is observed while the rows are written, so the data is not read a second time.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return int(observation.get["rows"])
+
+
+def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, int]:
+    """Write every table of ``model`` under ``root`` as one consistent set; returns rows written.
+
+    The tables' writes are independent Spark jobs and are submitted concurrently.
+    """
     if not model:
         return {}
     spark = next(iter(model.values())).sparkSession
@@ -91,12 +106,13 @@ def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = Non
     recover(spark, root)
     run_id = run_id or uuid.uuid4().hex
     staged_root = f"{root}/{STAGING}/{run_id}"
-    for name, df in model.items():
-        df.write.mode("overwrite").parquet(f"{staged_root}/{name}")
+    with ThreadPoolExecutor(max_workers=len(model)) as pool:
+        futures = {name: pool.submit(write_counted, df, f"{staged_root}/{name}") for name, df in model.items()}
+        written = {name: f.result() for name, f in futures.items()}
     fs = _Fs(spark, root)
     fs.touch(f"{staged_root}/{COMMIT_MARKER}")
     _publish(fs, root, run_id)
-    return {name: f"{root}/{name}" for name in model}
+    return written
 
 
 def read_model(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:

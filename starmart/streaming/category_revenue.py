@@ -75,7 +75,7 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
 
 def run_category_revenue(
     spark: SparkSession, items_arrivals: str, orders_arrivals: str, lookups: dict[str, DataFrame],
-    output_root: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1,
+    output_root: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 2,
 ) -> None:
     """Start (or resume) the streaming revenue totals."""
     items = read_arrivals(spark, items_arrivals, SOURCE_SCHEMAS["order_items"], files_per_batch)

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_arrivals(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 2) -> DataFrame:
     """Parquet files landing in ``path`` read as a stream, a few files per micro-batch."""
     return (
         spark.readStream.schema(schema)

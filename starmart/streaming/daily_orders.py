@@ -33,7 +33,7 @@ def unparseable_orders(orders: DataFrame) -> DataFrame:
 
 
 def run_daily_orders(
-    spark: SparkSession, arrivals: str, output_root: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1
+    spark: SparkSession, arrivals: str, output_root: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 2
 ) -> None:
     """Start (or resume) the daily counts and the quarantine of unparseable rows."""
     orders = read_arrivals(spark, arrivals, SOURCE_SCHEMAS["purchase_orders"], files_per_batch)

@@ -44,7 +44,7 @@ def fact_lines(items: DataFrame, sources: dict[str, DataFrame], dims: dict[str,
 
 def run_fact_append(
     spark: SparkSession, items_arrivals: str, sources: dict[str, DataFrame], model_root: str,
-    trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1,
+    trigger: dict = AVAILABLE_NOW, files_per_batch: int = 2,
 ) -> None:
     """Start (or resume) appending arriving order lines to ``<model_root>/fact_sales``."""
     dims = read_model(spark, model_root, DIMENSIONS)

@@ -72,7 +72,7 @@ def fold_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
 
 def run_heavy_sellers(
     spark: SparkSession, items_arrivals: str, output_root: str, capacity: int = DEFAULT_CAPACITY,
-    trigger: dict = AVAILABLE_NOW, files_per_batch: int = 1,
+    trigger: dict = AVAILABLE_NOW, files_per_batch: int = 2,
 ) -> None:
     """Start (or resume) the seller summary over the order-line stream."""
     items = read_arrivals(spark, items_arrivals, SOURCE_SCHEMAS["order_items"], files_per_batch)
