@@ -54,20 +54,22 @@ def robust_geo_dimension(geolocation: DataFrame) -> DataFrame:
     Every prefix appears, with ``points`` = 0 and NULL coordinates when none of its points is
     usable. Exact repeated rows count once.
     """
+    from starmart.operators.ranking import exact_percentiles
+
     prefixes = geolocation.select(F.col("geolocation_zip_code_prefix").alias("zip_prefix")).distinct()
-    good = (
+    points = (
         geolocation.where(good_points(geolocation))
         .select(
             F.col("geolocation_zip_code_prefix").alias("zip_prefix"),
             "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state",
         )
         .distinct()
-        .groupBy("zip_prefix")
-        .agg(
-            F.count(F.lit(1)).alias("points"),
-            F.median(F.col("geolocation_lat").cast("double")).alias("latitude"),
-            F.median(F.col("geolocation_lng").cast("double")).alias("longitude"),
-        )
+    )
+    counts = points.groupBy("zip_prefix").agg(F.count(F.lit(1)).alias("points"))
+    lat = exact_percentiles(points, ["zip_prefix"], "geolocation_lat", [0.5], "lat")
+    lng = exact_percentiles(points, ["zip_prefix"], "geolocation_lng", [0.5], "lng")
+    good = counts.join(lat, "zip_prefix", "left").join(lng, "zip_prefix", "left").select(
+        "zip_prefix", "points", F.col("lat0").alias("latitude"), F.col("lng0").alias("longitude")
     )
     merged = prefixes.join(good, "zip_prefix", "left").select(
         "zip_prefix",

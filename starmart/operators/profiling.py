@@ -7,8 +7,9 @@ deviation and quartiles for numeric columns, or the least and greatest text for
 The table is unpivoted into one (column, value) stream and aggregated by column name, so a wide
 table costs one scan and one shuffle whatever its width. Distinct counts aggregate on
 (column, value) first, and exact quartiles keep one count per distinct value, not every row.
-``exact=False`` swaps in HyperLogLog++ distinct counts and quantile sketches, which keep
-bounded state per column however large the table is.
+Exact quartiles come from distributed ranking (``ranking.exact_percentiles``), never from one
+task holding a column's values. ``exact=False`` swaps in HyperLogLog++ distinct counts and
+quantile sketches, which keep bounded state per column and need no sort.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from starmart.operators.ranking import exact_percentiles
+
 NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 
 PROFILE_SCHEMA = StructType([
@@ -52,8 +55,8 @@ PROFILE_SCHEMA = StructType([
 APPROX_PROFILE_COLUMNS = ["table_name", "column_name", "rows", "nulls", "distinct_values", "mean", "q1", "median", "q3"]
 
 
-def _long_form(df: DataFrame) -> DataFrame:
-    """(column_name, is_num, num, txt) with one entry per cell of the table."""
+def _long_form(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, is_num, num, txt) with one entry per cell of the table."""
     entries = []
     for field in df.schema.fields:
         is_num = isinstance(field.dataType, NUMERIC)
@@ -66,11 +69,21 @@ def _long_form(df: DataFrame) -> DataFrame:
                 (F.lit(None).cast("string") if is_num else c.cast("string")).alias("txt"),
             )
         )
-    return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    if not entries:
+        return df.sparkSession.createDataFrame(
+            [], "table_name string, column_name string, is_num boolean, num double, txt string"
+        )
+    return df.select(F.lit(table_name).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
+        "table_name", "e.*"
+    )
 
 
-def _columns_frame(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
-    fields = [(table_name, f.name, i, isinstance(f.dataType, NUMERIC)) for i, f in enumerate(df.schema.fields)]
+def _columns_frame(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    fields = [
+        (name, f.name, i, isinstance(f.dataType, NUMERIC))
+        for name, df in tables.items()
+        for i, f in enumerate(df.schema.fields)
+    ]
     return spark.createDataFrame(
         fields,
         StructType([
@@ -82,19 +95,29 @@ def _columns_frame(spark: SparkSession, table_name: str, df: DataFrame) -> DataF
     )
 
 
-def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int = 10000, rsd: float = 0.02) -> DataFrame:
-    """Profile every column of ``df`` (see module docstring); one row per column."""
-    long = _long_form(df)
+def profile_tables(
+    tables: dict[str, DataFrame], exact: bool = True, accuracy: int = 10000, rsd: float = 0.02
+) -> DataFrame:
+    """Profile every column of every table (see module docstring); one row per column.
+
+    All tables are unpivoted into one long stream, so the whole profile is one aggregation (and,
+    when exact, one distributed ranking for the quartiles) whatever the number of tables.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    long = None
+    for name, df in tables.items():
+        part = _long_form(df, name)
+        long = part if long is None else long.unionByName(part)
     num_ok = F.col("num").isNotNull() & ~F.isnan("num")
     good = F.when(num_ok, F.col("num"))
     value = F.coalesce(F.col("num").cast("string"), F.col("txt"))
+    keys = ["table_name", "column_name"]
     if exact:
         distinct = F.count_distinct("num") + F.count_distinct("txt")
-        quartiles = F.percentile(good, [0.25, 0.5, 0.75])
     else:
         distinct = F.approx_count_distinct(value, rsd)
-        quartiles = F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy)
-    stats = long.groupBy("column_name").agg(
+    aggregates = [] if exact else [F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy).alias("q")]
+    stats = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("num").isNull() & F.col("txt").isNull()).alias("nulls"),
         F.count_if(F.col("num").isNotNull() & F.isnan("num")).alias("nans"),
@@ -105,12 +128,15 @@ def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int =
         F.max("txt").alias("max_text"),
         F.avg(good).alias("mean"),
         F.stddev_samp(good).alias("stddev"),
-        quartiles.alias("q"),
+        *aggregates,
     )
-    columns = _columns_frame(df.sparkSession, table_name, df)
+    if exact:
+        quartiles = exact_percentiles(long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q")
+        stats = stats.join(quartiles, keys, "left").withColumn("q", F.array("q0", "q1", "q2"))
+    columns = _columns_frame(spark, tables)
     zero = F.lit(0).cast("bigint")
     return (
-        columns.join(stats, "column_name", "left")
+        columns.join(stats, keys, "left")
         .select(
             "table_name",
             "column_name",
@@ -131,13 +157,9 @@ def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int =
     )
 
 
-def profile_tables(tables: dict[str, DataFrame], exact: bool = True) -> DataFrame:
-    """Profiles of several tables in one DataFrame."""
-    out = None
-    for name, df in tables.items():
-        p = profile(df, name, exact=exact)
-        out = p if out is None else out.unionByName(p)
-    return out
+def profile(df: DataFrame, table_name: str, exact: bool = True, accuracy: int = 10000, rsd: float = 0.02) -> DataFrame:
+    """Profile every column of one table; one row per column."""
+    return profile_tables({table_name: df}, exact=exact, accuracy=accuracy, rsd=rsd)
 
 
 def write_profile(profile_df: DataFrame, path: str) -> None:

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.keys import add_surrogate_key, known_rows
 
 
@@ -39,3 +40,56 @@ def equal_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int, n
         extra + F.floor((i - big) / F.greatest(base, F.lit(1))) + 1
     )
     return ranked.withColumn(name, group.cast("int")).drop(rank_col)
+
+
+def exact_percentiles(
+    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p"
+) -> DataFrame:
+    """Exact percentiles of ``value`` per group, linearly interpolated between order statistics.
+
+    Percentile p of n sorted values x(0..n-1) is x(lo) + (h - lo) * (x(lo+1) - x(lo)) with
+    h = p * (n - 1) and lo = floor(h). NULL and NaN values are left out; groups without values
+    are absent. Columns: the group columns, then ``{prefix}0``, ``{prefix}1``, ... in ``probs``
+    order.
+
+    Instead of gathering a group's values in one task, every value gets its global rank in
+    (group, value) order from the distributed key generator; each group's first rank and count
+    say which ranks hold the needed order statistics, and one broadcast join of those few
+    target ranks against the ranked values fetches them. A group holding a third of all rows
+    costs no more memory than any other.
+    """
+    group = list(group)
+    v = F.col(value)
+    values = df.select(*group, v.cast("double").alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    ranked = add_surrogate_key(values, "__rank", [*group, "__v"])
+    stats = ranked.groupBy(*group).agg(F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    targets = stats.select(
+        *group,
+        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"),
+        "__first",
+        "__n",
+    ).withColumn("__h", F.col("__p") * (F.col("__n") - 1))
+    targets = targets.select(
+        *group,
+        "__i",
+        (F.col("__first") + F.floor("__h")).cast("bigint").alias("__lo"),
+        (F.col("__first") + F.least(F.floor("__h") + 1, F.col("__n") - 1)).cast("bigint").alias("__hi"),
+        (F.col("__h") - F.floor("__h")).alias("__frac"),
+    )
+    wanted = targets.select(F.explode(F.array("__lo", "__hi")).alias("__rank")).distinct()
+    groups = stats.count()
+    picked = ranked.select("__rank", "__v").join(
+        broadcast_if_small(wanted, rows=groups * 2 * len(probs)), "__rank"
+    )
+    lo = picked.select(F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
+    hi = picked.select(F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
+    interpolated = (
+        targets.join(lo, "__lo").join(hi, "__hi")
+        .select(*group, "__i", (F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo"))).alias("__q"))
+    )
+    return (
+        interpolated.groupBy(*group)
+        .pivot("__i", list(range(len(probs))))
+        .agg(F.first("__q"))
+        .select(*group, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))])
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.geo import haversine_km
 from starmart.functions.labels import MISSING_LABEL
 from starmart.functions.money import cents, money_sum
-from starmart.operators.ranking import equal_groups, top_per_group
+from starmart.operators.ranking import equal_groups, exact_percentiles, top_per_group
 
 
 def _revenue(name: str = "revenue") -> Column:
@@ -246,20 +246,20 @@ def canceled_revenue_by_category(lines: DataFrame) -> DataFrame:
 
 
 def price_quantiles_by_category(lines: DataFrame) -> DataFrame:
-    """Exact quantiles (linear interpolation). Spark's exact percentile keeps a count per distinct
-    value, so memory follows the distinct prices of a label, not its lines."""
-    q = F.percentile("price", [0.25, 0.5, 0.75, 0.9])
+    """Exact quartiles and 90th percentile of line prices per label (linear interpolation),
+    computed by distributed ranking so a label with most of the lines needs no single task."""
     per_label = lines.groupBy("category").agg(
-        _lines(), F.min("price").alias("min_price"), q.alias("q"), F.max("price").alias("max_price")
+        _lines(), F.min("price").alias("min_price"), F.max("price").alias("max_price")
     )
-    return per_label.select(
+    q = exact_percentiles(lines, ["category"], "price", [0.25, 0.5, 0.75, 0.9], prefix="q")
+    return per_label.join(q, "category", "left").select(
         "category",
         "lines",
         "min_price",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        F.col("q")[3].alias("p90"),
+        F.col("q0").alias("q1"),
+        F.col("q1").alias("median"),
+        F.col("q2").alias("q3"),
+        F.col("q3").alias("p90"),
         "max_price",
     )
 

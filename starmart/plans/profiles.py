@@ -54,7 +54,5 @@ def profile_drift_check(
 def profile_table_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fast profile of the two largest sources: sketches for distinct counts and quartiles."""
     s = load_sources(spark, source_dir, ["order_items", "purchase_orders"])
-    out = profile(s["order_items"], "order_items", exact=False).unionByName(
-        profile(s["purchase_orders"], "purchase_orders", exact=False)
-    )
+    out = profile_tables({"order_items": s["order_items"], "purchase_orders": s["purchase_orders"]}, exact=False)
     return out.select(*APPROX_PROFILE_COLUMNS)
