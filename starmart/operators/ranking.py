@@ -42,8 +42,14 @@ def equal_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int, n
     return ranked.withColumn(name, group.cast("int")).drop(rank_col)
 
 
+# Distinct values per group up to which an exact percentile may keep one count per value in a
+# single task's memory; groups with more go through distributed ranking.
+IN_MEMORY_DISTINCT_VALUES = 1_000_000
+
+
 def exact_percentiles(
-    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p"
+    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p",
+    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, linearly interpolated between order statistics.
 
@@ -52,15 +58,23 @@ def exact_percentiles(
     are absent. Columns: the group columns, then ``{prefix}0``, ``{prefix}1``, ... in ``probs``
     order.
 
-    Instead of gathering a group's values in one task, every value gets its global rank in
-    (group, value) order from the distributed key generator; each group's first rank and count
-    say which ranks hold the needed order statistics, and one broadcast join of those few
-    target ranks against the ranked values fetches them. A group holding a third of all rows
-    costs no more memory than any other.
+    The largest number of distinct values in any group is counted first. When it is at most
+    ``max_in_memory``, Spark's exact percentile runs - it keeps one count per distinct value, so
+    its memory is proven bounded. Otherwise every value gets its global rank in (group, value)
+    order from the distributed key generator; each group's first rank and count say which ranks
+    hold the needed order statistics, and one join of those few target ranks against the ranked
+    values fetches them. Either way a group holding a third of all rows needs no task to hold
+    its rows.
     """
     group = list(group)
     v = F.col(value)
     values = df.select(*group, v.cast("double").alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    widest = values.groupBy(*group).agg(F.count_distinct("__v").alias("__d")).agg(F.max("__d")).first()[0]
+    if widest is None or widest <= max_in_memory:
+        q = F.percentile("__v", [float(p) for p in probs])
+        return values.groupBy(*group).agg(q.alias("__q")).select(
+            *group, *[F.col("__q")[i].alias(f"{prefix}{i}") for i in range(len(probs))]
+        )
     ranked = add_surrogate_key(values, "__rank", [*group, "__v"])
     stats = ranked.groupBy(*group).agg(F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("__n"))
     targets = stats.select(

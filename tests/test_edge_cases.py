@@ -201,3 +201,19 @@ def test_category_label(spark, text, label):
 
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(category_label(F.col("s"))).first()[0] == label
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_percentiles_agree_on_both_paths(spark, limit):
+    from starmart.operators.ranking import exact_percentiles
+
+    rows = [("a", float(x)) for x in (5, 1, 3, 3, 9, 7)] + [("b", 2.0), ("b", None), ("b", float("nan"))]
+    rows += [("c", float(x % 13)) for x in range(200)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.p0, r.p1, r.p2) for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.9], max_in_memory=limit).collect()}
+    import numpy as np
+
+    for g in ("a", "b", "c"):
+        vals = [v for k, v in rows if k == g and v is not None and not math.isnan(v)]
+        expect = np.quantile(vals, [0.25, 0.5, 0.9])
+        assert np.allclose(got[g], expect)
