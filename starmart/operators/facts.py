@@ -115,7 +115,8 @@ def sales_lines(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def customer_keys(customers: DataFrame, dim_geo: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """customer_id -> customer_key of the dimension row matching its person, city, state, geo key."""
+    """customer_id -> (customer_key, person) of the dimension row matching its person, city,
+    state and geo key."""
     rows = customer_geo(customers, geo_lookup(dim_geo))
     d = dim_customer.alias("d")
     r = rows.alias("r")
@@ -126,7 +127,11 @@ def customer_keys(customers: DataFrame, dim_geo: DataFrame, dim_customer: DataFr
         & F.col("r.state").eqNullSafe(F.col("d.state"))
         & F.col("r.geo_key").eqNullSafe(F.col("d.geo_key")),
         "inner",
-    ).select(F.col("r.customer_id").alias("customer_id"), F.col("d.customer_key").alias("customer_key"))
+    ).select(
+        F.col("r.customer_id").alias("customer_id"),
+        F.col("d.customer_key").alias("customer_key"),
+        F.col("r.customer_unique_id").alias("customer_unique_id"),
+    )
 
 
 def seller_keys(sellers: DataFrame, dim_geo: DataFrame, dim_seller: DataFrame) -> DataFrame:
@@ -151,11 +156,9 @@ def order_keys(sources: dict[str, DataFrame], model: dict[str, DataFrame]) -> Da
         model["dim_date"].select(F.col("calendar_date").alias("purchase_date"), "date_key"),
         rows=known_rows(model["dim_date"]),
     )
-    persons = sources["customers"].select("customer_id", "customer_unique_id")
     return (
         parsed_orders(sources["purchase_orders"])
         .join(cust, "customer_id", "inner")
-        .join(persons, "customer_id", "inner")
         .join(dates, "purchase_date", "inner")
         .select("order_id", "customer_key", "date_key", "customer_unique_id")
     )
