@@ -7,7 +7,8 @@ fixed lookups joined to the streams.
 
 Each micro-batch of newly matched lines is folded into stored totals by ``foreachBatch``:
 
-* ``pairs/batch_id=N``  - the (year, label, order) pairs first seen in batch N
+* ``pairs/batch_id=N/year=Y`` - the (year, label, order) pairs first seen in batch N; a batch
+  reads back only the years it touches
 * ``deltas/batch_id=N`` - batch N's additions to lines, orders and revenue per (year, label)
 * ``totals``            - the running totals, rewritten after each batch
 
@@ -49,28 +50,44 @@ def matched_lines(
     )
 
 
+# Stored layouts, declared so that folders of empty batches read back without inference.
+_PAIRS_SCHEMA = "category string, order_id string, batch_id long, year int"
+_DELTAS_SCHEMA = "year int, category string, lines long, orders long, revenue decimal(38,2), batch_id long"
+
+
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Add one micro-batch of matched lines to the stored totals (idempotent per batch id)."""
     prior = f"{root}/pairs"
+    batch = batch.persist()
     batch_pairs = batch.select("year", "category", "order_id").distinct()
-    if path_exists(spark, prior):
-        seen = spark.read.parquet(prior).where(F.col("batch_id") < batch_id).select("year", "category", "order_id")
+    years = [r[0] for r in batch_pairs.select("year").distinct().collect()]
+    if path_exists(spark, prior) and years:
+        # pairs are stored by batch and year; only earlier batches of this batch's years are read
+        seen = (
+            spark.read.schema(_PAIRS_SCHEMA).parquet(prior)
+            .where((F.col("batch_id") < batch_id) & F.col("year").isin(years))
+            .select("year", "category", "order_id")
+        )
         new_pairs = batch_pairs.join(seen, ["year", "category", "order_id"], "left_anti")
     else:
         new_pairs = batch_pairs
-    new_pairs.write.mode("overwrite").parquet(batch_path(prior, batch_id))
-    stored_pairs = spark.read.parquet(batch_path(prior, batch_id))
-    order_counts = stored_pairs.groupBy("year", "category").agg(F.count(F.lit(1)).alias("orders"))
-    sums = batch.groupBy("year", "category").agg(F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").alias("revenue"))
+    new_pairs = new_pairs.persist()
+    new_pairs.write.mode("overwrite").partitionBy("year").parquet(batch_path(prior, batch_id))
+    order_counts = new_pairs.groupBy("year", "category").agg(F.count(F.lit(1)).alias("orders"))
+    sums = batch.groupBy("year", "category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").cast("decimal(38,2)").alias("revenue")
+    )
     delta = sums.join(order_counts, ["year", "category"], "left").select(
         "year", "category", "lines", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
     )
     delta.write.mode("overwrite").parquet(batch_path(f"{root}/deltas", batch_id))
-    all_deltas = spark.read.parquet(f"{root}/deltas").where(F.col("batch_id") <= batch_id)
+    all_deltas = spark.read.schema(_DELTAS_SCHEMA).parquet(f"{root}/deltas").where(F.col("batch_id") <= batch_id)
     totals = all_deltas.groupBy("year", "category").agg(
         F.sum("lines").alias("lines"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
     )
     totals.write.mode("overwrite").parquet(f"{root}/totals")
+    new_pairs.unpersist()
+    batch.unpersist()
 
 
 def run_category_revenue(
