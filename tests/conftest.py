@@ -38,6 +38,11 @@ def sf0001():
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="starmart-test-")

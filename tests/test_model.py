@@ -14,3 +14,13 @@ MODEL_JOBS = [
 @pytest.mark.parametrize("job", MODEL_JOBS)
 def test_model_job_matches_reference(spark, sf001, job):
     assert_matches_sql(getattr(model, job)(spark, sf001), reference_sql(job), sf001)
+
+
+# The small copy of the tables with NULLs, repeated rows and repeated keys in places the clean
+# tables do not have them.
+ODD_JOBS = ["dim_customer", "dim_product", "dim_date", "fact_sales", "fact_sales_business_key", "top_categories_2018"]
+
+
+@pytest.mark.parametrize("job", ODD_JOBS)
+def test_model_job_on_odd_rows(spark, odd, job):
+    assert_matches_sql(getattr(model, job)(spark, odd), reference_sql(job), odd)

@@ -20,3 +20,12 @@ JOBS = [
 @pytest.mark.parametrize("module,job", JOBS, ids=[j for _, j in JOBS])
 def test_job_matches_reference(spark, sf001, module, job):
     assert_matches_sql(getattr(module, job)(spark, sf001), reference_sql(job), sf001)
+
+
+ODD = [(quality, "data_quality_suite"), (cleaning, "fact_rejected_items"), (cleaning, "orders_clean_quarantine"),
+       (quality, "dq_orphan_items"), (cleaning, "city_spelling_variants")]
+
+
+@pytest.mark.parametrize("module,job", ODD, ids=[j for _, j in ODD])
+def test_job_on_odd_rows(spark, odd, module, job):
+    assert_matches_sql(getattr(module, job)(spark, odd), reference_sql(job), odd)
