@@ -149,6 +149,18 @@ def category_rank_by_state(lines: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("state", "rank", "category", F.col("rev").cast("double").alias("revenue"))
 
 
+def top_categories_by_year(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The flagship category report for every purchase year: the k labels with the highest
+    revenue in each year ('N/A' left out), ties to the smaller label."""
+    per_label = (
+        lines.where(F.col("category") != MISSING_LABEL)
+        .groupBy(_year().alias("year"), "category")
+        .agg(F.sum("line_revenue").alias("rev"))
+    )
+    ranked = top_per_group(per_label, ["year"], [F.desc("rev"), F.asc("category")], k)
+    return ranked.select("year", "rank", "category", F.col("rev").cast("double").alias("revenue"))
+
+
 def top_products_by_category(lines: DataFrame, k: int = 3) -> DataFrame:
     per_product = lines.groupBy("category", "product_id").agg(
         _lines(), F.sum("line_revenue").alias("rev")

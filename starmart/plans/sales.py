@@ -54,6 +54,11 @@ def category_rank_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.category_rank_by_state(_lines(spark, source_dir))
 
 
+def top_categories_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten best-earning category labels of every purchase year."""
+    return sales.top_categories_by_year(_lines(spark, source_dir))
+
+
 def top_products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three best-selling products per category label."""
     return sales.top_products_by_category(_lines(spark, source_dir))

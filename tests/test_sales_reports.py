@@ -7,7 +7,7 @@ from tests.oracle import assert_matches_sql, duck
 EXACT_REPORTS = [
     "revenue_by_category_year", "revenue_by_month", "average_order_value_by_month",
     "monthly_revenue_growth", "revenue_by_customer_state", "top_sellers_by_year",
-    "seller_rank_by_state", "category_rank_by_state", "top_products_by_category",
+    "seller_rank_by_state", "category_rank_by_state", "top_products_by_category", "top_categories_by_year",
     "revenue_rollup_calendar", "revenue_pivot_category_quarter", "cumulative_revenue_by_year",
     "revenue_by_weekday", "freight_ratio_by_category", "canceled_revenue_by_category",
     "price_quantiles_by_category", "seller_customer_distance", "category_pair_cooccurrence",
