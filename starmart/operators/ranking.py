@@ -107,3 +107,29 @@ def exact_percentiles(
         .agg(F.first("__q"))
         .select(*group, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))])
     )
+
+
+def rank_within_groups(
+    df: DataFrame, group: Sequence[str], order_by: Sequence[str | Column], rank_name: str = "rank"
+) -> DataFrame:
+    """Add ``rank_name`` (1..n within each group, ascending ``order_by``, no gaps), plus
+    ``group_size``, without a window that holds a whole group in one task.
+
+    Rows get a global key in (group, order) order from the distributed key generator; a row's
+    rank is its key minus the first key of its group, plus one. Only one small row per group
+    (first key, size) is joined back, broadcast when the group count allows.
+    """
+    group = list(group)
+    keyed = add_surrogate_key(df, "__gk", [*group, *order_by])
+    firsts = keyed.groupBy(*group).agg(F.min("__gk").alias("__first"), F.count(F.lit(1)).alias("group_size"))
+    groups = firsts.count()
+    cond = None
+    k, g = keyed.alias("k"), broadcast_if_small(firsts, rows=groups).alias("g")
+    for c in group:
+        term = F.col(f"k.{c}").eqNullSafe(F.col(f"g.{c}"))
+        cond = term if cond is None else cond & term
+    return k.join(g, cond, "inner").select(
+        *[F.col(f"k.{c}").alias(c) for c in df.columns],
+        (F.col("k.__gk") - F.col("g.__first") + 1).cast("int").alias(rank_name),
+        F.col("g.group_size"),
+    )

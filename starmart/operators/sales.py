@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starmart.functions.geo import haversine_km
 from starmart.functions.labels import MISSING_LABEL
 from starmart.functions.money import cents, money_sum
-from starmart.operators.ranking import equal_groups, exact_percentiles, top_per_group
+from starmart.operators.ranking import equal_groups, exact_percentiles, rank_within_groups, top_per_group
 
 
 def _revenue(name: str = "revenue") -> Column:
@@ -128,14 +128,14 @@ def seller_rank_by_state(lines: DataFrame) -> DataFrame:
     per_seller = lines.groupBy("seller_id", _norm_state("seller_state").alias("state")).agg(
         F.sum("line_revenue").alias("rev")
     )
-    in_state = Window.partitionBy("state")
-    ordered = in_state.orderBy(F.desc("rev"), F.asc("seller_id"))
-    return per_seller.select(
+    totals = per_seller.groupBy("state").agg(F.sum("rev").alias("state_rev"))
+    ranked = rank_within_groups(per_seller, ["state"], [-F.col("rev"), F.col("seller_id")])
+    return ranked.join(totals, "state").select(
         "seller_id",
         "state",
         F.col("rev").cast("double").alias("revenue"),
-        F.row_number().over(ordered).alias("rank"),
-        _share(F.col("rev"), F.sum("rev").over(in_state)).alias("state_share"),
+        "rank",
+        _share(F.col("rev"), F.col("state_rev")).alias("state_share"),
     )
 
 
@@ -360,19 +360,13 @@ def category_pair_cooccurrence(lines: DataFrame) -> DataFrame:
 
 def seller_revenue_concentration(lines: DataFrame) -> DataFrame:
     per_seller = lines.groupBy(_year().alias("year"), "seller_id").agg(F.sum("line_revenue").alias("rev"))
-    in_year = Window.partitionBy("year")
-    ranked = per_seller.select(
-        "year",
-        "rev",
-        F.row_number().over(in_year.orderBy(F.desc("rev"), F.asc("seller_id"))).alias("pos"),
-        F.count(F.lit(1)).over(in_year).alias("n"),
-    )
+    ranked = rank_within_groups(per_seller, ["year"], [-F.col("rev"), F.col("seller_id")], "pos")
     per_year = ranked.groupBy("year").agg(
-        F.first("n").alias("sellers"),
+        F.first("group_size").alias("sellers"),
         F.sum("rev").alias("total"),
         F.sum(F.when(F.col("pos") == 1, F.col("rev"))).alias("top1"),
         F.sum(F.when(F.col("pos") <= 10, F.col("rev"))).alias("top10"),
-        F.sum(F.when(F.col("pos") <= F.ceil(F.col("n") / 100), F.col("rev"))).alias("top_pct"),
+        F.sum(F.when(F.col("pos") <= F.ceil(F.col("group_size") / 100), F.col("rev"))).alias("top_pct"),
     )
     return per_year.select(
         "year",
