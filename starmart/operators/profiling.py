@@ -113,15 +113,29 @@ def profile_tables(
     value = F.coalesce(F.col("num").cast("string"), F.col("txt"))
     keys = ["table_name", "column_name"]
     if exact:
-        distinct = F.count_distinct("num") + F.count_distinct("txt")
+        # one distinct pass over (column, value); the result is one small row per column
+        distinct_rows = (
+            long.where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+            .select(*keys, "num", "txt")
+            .distinct()
+            .groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("distinct_values"))
+            .collect()
+        )
+        distinct_counts = spark.createDataFrame(
+            [(r.table_name, r.column_name, r.distinct_values) for r in distinct_rows],
+            "table_name string, column_name string, distinct_values bigint",
+        )
+        aggregates = []
     else:
-        distinct = F.approx_count_distinct(value, rsd)
-    aggregates = [] if exact else [F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy).alias("q")]
+        aggregates = [
+            F.approx_count_distinct(value, rsd).alias("distinct_values"),
+            F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy).alias("q"),
+        ]
     stats = long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("num").isNull() & F.col("txt").isNull()).alias("nulls"),
         F.count_if(F.col("num").isNotNull() & F.isnan("num")).alias("nans"),
-        distinct.alias("distinct_values"),
         F.min(good).alias("min_num"),
         F.max(good).alias("max_num"),
         F.min("txt").alias("min_text"),
@@ -131,8 +145,16 @@ def profile_tables(
         *aggregates,
     )
     if exact:
-        quartiles = exact_percentiles(long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q")
-        stats = stats.join(quartiles, keys, "left").withColumn("q", F.array("q0", "q1", "q2"))
+        numeric = {(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC)}
+        widest = max((r.distinct_values for r in distinct_rows if (r.table_name, r.column_name) in numeric), default=0)
+        quartiles = exact_percentiles(
+            long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q", widest_known=widest
+        )
+        stats = (
+            stats.join(quartiles, keys, "left")
+            .withColumn("q", F.array("q0", "q1", "q2"))
+            .join(distinct_counts, keys, "left")
+        )
     columns = _columns_frame(spark, tables)
     zero = F.lit(0).cast("bigint")
     return (

@@ -49,7 +49,7 @@ IN_MEMORY_DISTINCT_VALUES = 1_000_000
 
 def exact_percentiles(
     df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p",
-    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES,
+    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES, widest_known: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, linearly interpolated between order statistics.
 
@@ -58,7 +58,8 @@ def exact_percentiles(
     are absent. Columns: the group columns, then ``{prefix}0``, ``{prefix}1``, ... in ``probs``
     order.
 
-    The largest number of distinct values in any group is counted first. When it is at most
+    The largest number of distinct values in any group is counted first (or taken from
+    ``widest_known`` when the caller has it). When it is at most
     ``max_in_memory``, Spark's exact percentile runs - it keeps one count per distinct value, so
     its memory is proven bounded. Otherwise every value gets its global rank in (group, value)
     order from the distributed key generator; each group's first rank and count say which ranks
@@ -69,7 +70,9 @@ def exact_percentiles(
     group = list(group)
     v = F.col(value)
     values = df.select(*group, v.cast("double").alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    widest = values.groupBy(*group).agg(F.count_distinct("__v").alias("__d")).agg(F.max("__d")).first()[0]
+    widest = widest_known
+    if widest is None:
+        widest = values.groupBy(*group).agg(F.count_distinct("__v").alias("__d")).agg(F.max("__d")).first()[0]
     if widest is None or widest <= max_in_memory:
         q = F.percentile("__v", [float(p) for p in probs])
         return values.groupBy(*group).agg(q.alias("__q")).select(

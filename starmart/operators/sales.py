@@ -15,6 +15,7 @@ from starmart.functions.geo import haversine_km
 from starmart.functions.labels import MISSING_LABEL
 from starmart.functions.money import cents, money_sum
 from starmart.operators.ranking import equal_groups, exact_percentiles, rank_within_groups, top_per_group
+from starmart.workspace import work_dir
 
 
 def _revenue(name: str = "revenue") -> Column:
@@ -320,6 +321,8 @@ def category_pair_cooccurrence(lines: DataFrame) -> DataFrame:
     Orders are first reduced to their sorted label sets, and identical sets are counted together,
     so pairs are expanded once per distinct set instead of once per order. A set holds at most
     one entry per label, which bounds the expansion by the label count whatever an order's size.
+    The set counts are stored in the checkpoint folder, so the fact lines are read once for both
+    the pairs and the number of multi-label orders.
     """
     sets = (
         lines.where(F.col("category") != MISSING_LABEL)
@@ -327,8 +330,11 @@ def category_pair_cooccurrence(lines: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_set("category")).alias("labels"))
         .where(F.size("labels") >= 2)
     )
-    set_counts = sets.groupBy("labels").agg(F.count(F.lit(1)).alias("n"))
-    multi = sets.count()
+    spark = lines.sparkSession
+    stored = work_dir(spark, "label_sets")
+    sets.groupBy("labels").agg(F.count(F.lit(1)).alias("n")).write.parquet(stored)
+    set_counts = spark.read.parquet(stored)
+    multi = set_counts.agg(F.sum("n")).first()[0] or 0
     idx = F.sequence(F.lit(0), F.size("labels") - 1)
     pairs = set_counts.select(
         "n",
