@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # A letter is "cased" when it has a lower-case, upper-case or title-case form of its own.
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
@@ -40,9 +41,21 @@ def title_case(text: Column) -> Column:
     return F.when(text.isNotNull(), F.array_join(F.transform(runs, _title_run), ""))
 
 
-def category_label(english_name: Column) -> Column:
-    """Readable label of an English category name; never NULL."""
-    spaced = F.translate(english_name, "_", " ")
+def category_label(english_name: Column, exact: bool = False) -> Column:
+    """Readable label of an English category name; never NULL.
+
+    The default is a JVM expression. ``exact=True`` applies Python's ``str.title`` in an
+    Arrow-batched pandas UDF instead, which also title-cases digraph letters (``ǆ`` gives
+    ``ǅ``); it is meant for the small translation table, not for order lines.
+    """
+    if exact:
+        # runs on executors; self-contained so that they need not import this package
+        def python_title(names):
+            return names.map(lambda n: n.replace("_", " ").title(), na_action="ignore")
+
+        titled = F.pandas_udf(python_title, StringType())(english_name)
+    else:
+        titled = title_case(F.translate(english_name, "_", " "))
     return F.when(
         english_name.isNull() | (english_name == F.lit("")), F.lit(MISSING_LABEL)
-    ).otherwise(title_case(spaced))
+    ).otherwise(titled)

@@ -15,6 +15,7 @@ from starmart.functions.geo import haversine_km
 from starmart.functions.labels import MISSING_LABEL
 from starmart.functions.money import cents, money_sum
 from starmart.operators.ranking import equal_groups, exact_percentiles, rank_within_groups, top_per_group
+from starmart.sources.store import materialize
 from starmart.workspace import work_dir
 
 
@@ -455,7 +456,7 @@ def new_vs_returning_revenue(lines: DataFrame) -> DataFrame:
 
 def rfm_scores(lines: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 (five near-equal groups per measure)."""
-    persons = person_summary(lines).persist()
+    persons = materialize(person_summary(lines))
     reference_day = persons.agg(F.max("last_purchase")).first()[0]
     base = persons.select(
         "customer_unique_id",

@@ -75,12 +75,30 @@ def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> Ty
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, table: str = "table", multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType, table: str = "table", multiline: bool = False,
+    bind: str = "name",
 ) -> DataFrame:
-    """Read a headered CSV file or folder with declared column types, binding by header name."""
+    """Read a headered CSV file or folder with declared column types.
+
+    ``bind="name"`` (the default) binds columns by header name and fails on a missing one.
+    ``bind="position"`` keeps Spark's plain behaviour for files whose header cannot be trusted:
+    the i-th field goes to the i-th declared column whatever the header says.
+    """
+    if bind == "position":
+        return csv_reader(spark, multiline).schema(schema).load(path)
+    if bind != "name":
+        raise ValueError(f"bind must be 'name' or 'position', not {bind!r}")
     return type_columns(csv_reader(spark, multiline).load(path), schema, table).table
 
 
+def load_csv_sources(
+    spark: SparkSession, paths: dict[str, str], schemas: dict[str, StructType] = SOURCE_SCHEMAS,
+    multiline: bool = False,
+) -> dict[str, DataFrame]:
+    """Lazily declare a typed CSV scan for each named source at its own path."""
+    return {name: read_csv(spark, path, schemas[name], name, multiline) for name, path in paths.items()}
+
+
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     """True when ``a`` and ``b`` hold the same rows with the same multiplicities.
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,3 +127,15 @@ def register_views(model: dict[str, DataFrame]) -> None:
     """Expose each model table to Spark SQL under its lower-case name."""
     for name, df in model.items():
         df.createOrReplaceTempView(name.lower())
+
+
+def materialize(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Compute ``df`` once and keep it for several consumers; call ``unpersist()`` when done.
+
+    Cached blocks lost with an executor are recomputed from lineage, so use this only for
+    deterministic plans; plans whose output must not change between computations (sampled
+    layouts, generated keys) are written to the checkpoint folder instead.
+    """
+    cached = df.persist(level)
+    cached.count()
+    return cached

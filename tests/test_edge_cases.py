@@ -217,3 +217,12 @@ def test_exact_percentiles_agree_on_both_paths(spark, limit):
         vals = [v for k, v in rows if k == g and v is not None and not math.isnan(v)]
         expect = np.quantile(vals, [0.25, 0.5, 0.9])
         assert np.allclose(got[g], expect)
+
+
+def test_exact_label_path_equals_python_title(spark):
+    from starmart.functions.labels import category_label
+
+    names = ["bed_bath_table", "3d_print", "ǆemal_set", "ärger_ßtraße", "", None, "_"]
+    df = spark.createDataFrame([(n,) for n in names], "s string")
+    got = [r[0] for r in df.select(category_label(F.col("s"), exact=True)).collect()]
+    assert got == ["N/A" if not n else n.replace("_", " ").title() for n in names]

@@ -97,3 +97,9 @@ def test_committed_run_is_rolled_forward(spark, scratch):
     spark.createDataFrame([(7,)], "x int").write.parquet(f"{root}/{STAGING}/done/t")
     open(f"{root}/{STAGING}/done/{COMMIT_MARKER}", "w").close()
     assert [r.x for r in read_model(spark, root, ["t"])["t"].collect()] == [7]
+
+
+def test_csv_positional_binding_follows_field_order(spark, scratch):
+    _write(f"{scratch}/t/part.csv", "k,ts,amt,fee\n01037,2020-02-03 10:00:00,5.5,1.5\n")
+    rows = read_csv(spark, f"{scratch}/t", SCHEMA, bind="position").collect()
+    assert [tuple(r) for r in rows] == [(1037, None, 5.5)]
