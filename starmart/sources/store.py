@@ -15,8 +15,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_COMMITTED"
 STAGING = "_staging"
@@ -88,11 +87,11 @@ def recover(spark: SparkSession, root: str) -> list[str]:
 def write_counted(df: DataFrame, path: str) -> int:
     """Overwrite ``path`` with ``df`` as Parquet and return the number of rows written.
 
-    The count is observed while the rows are written, so the data is not read a second time.
+    The count reads the written files without their columns (Parquet row-group metadata), so
+    the plan of ``df`` runs once.
     """
-    observation = Observation()
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(observation.get["rows"])
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, int]:
