@@ -8,6 +8,8 @@ tenth of all lines, a spike week) cost one partial row per task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -464,21 +466,15 @@ def rfm_scores(lines: DataFrame) -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("rev").alias("monetary_exact"),
     )
-    r = equal_groups(
-        base.select("customer_unique_id", "recency_days"),
-        [-F.col("recency_days"), F.col("customer_unique_id")],
-        5,
-        "r_score",
-    )
-    f = equal_groups(
-        base.select("customer_unique_id", "frequency"), ["frequency", "customer_unique_id"], 5, "f_score"
-    )
-    m = equal_groups(
-        base.select("customer_unique_id", "monetary_exact"),
-        ["monetary_exact", "customer_unique_id"],
-        5,
-        "m_score",
-    )
+    measures = {
+        "r_score": (base.select("customer_unique_id", "recency_days"), [-F.col("recency_days"), F.col("customer_unique_id")]),
+        "f_score": (base.select("customer_unique_id", "frequency"), [F.col("frequency"), F.col("customer_unique_id")]),
+        "m_score": (base.select("customer_unique_id", "monetary_exact"), [F.col("monetary_exact"), F.col("customer_unique_id")]),
+    }
+    # the three rankings are independent Spark jobs; submit them together
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        futures = {name: pool.submit(equal_groups, df, order, 5, name) for name, (df, order) in measures.items()}
+        r, f, m = (futures[name].result() for name in ("r_score", "f_score", "m_score"))
     # the three rankings are stored tables by now; the summary is no longer needed
     persons.unpersist()
     return (
