@@ -1,3 +1,5 @@
+"""Readers, the model store and their rules, on small files the tests write (made-up rows)."""
+
 import math
 import os
 import zipfile
