@@ -24,3 +24,18 @@ ODD_JOBS = ["dim_customer", "dim_product", "dim_date", "fact_sales", "fact_sales
 @pytest.mark.parametrize("job", ODD_JOBS)
 def test_model_job_on_odd_rows(spark, odd, job):
     assert_matches_sql(getattr(model, job)(spark, odd), reference_sql(job), odd)
+
+
+def test_rebuild_writes_identical_rows_and_keys(spark, sf0001, scratch):
+    from starmart.sources.store import REPLACED
+    from starmart.sources.csv import same_multiset
+
+    root = f"{scratch}/model"
+    first = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
+    second = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
+    assert first == second and set(first) == set(model.MODEL_TABLES)
+    import glob
+
+    (previous,) = glob.glob(f"{root}/{REPLACED}/*")
+    for name in model.MODEL_TABLES:
+        assert same_multiset(spark.read.parquet(f"{root}/{name}"), spark.read.parquet(f"{previous}/{name}"))
