@@ -186,6 +186,7 @@ def test_model_build_plan_stays_in_the_jvm(spark, sf0001):
     plan = _plan(fact)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "Window" not in plan
     assert "BroadcastExchange" in plan
     parsed = fact._jdf.queryExecution().optimizedPlan().toString()
     assert "Join Cross" not in parsed
