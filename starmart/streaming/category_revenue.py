@@ -9,8 +9,9 @@ Each micro-batch of newly matched lines is folded into stored totals by ``foreac
 
 * ``pairs/batch_id=N/year=Y`` - the (year, label, order) pairs first seen in batch N; a batch
   reads back only the years it touches
-* ``deltas/batch_id=N`` - batch N's additions to lines, orders and revenue per (year, label)
-* ``totals``            - the running totals, rewritten after each batch
+* ``totals/batch_id=N`` - the running totals after batch N: those of batch N-1 plus batch N's
+  additions to lines, orders and revenue per (year, label), so each batch costs the size of
+  the totals, not the length of the stream
 
 A retried batch rewrites its own folders and ignores its earlier attempt, so the totals stay
 exact across failures and restarts.
@@ -52,7 +53,19 @@ def matched_lines(
 
 # Stored layouts, declared so that folders of empty batches read back without inference.
 _PAIRS_SCHEMA = "category string, order_id string, batch_id long, year int"
-_DELTAS_SCHEMA = "year int, category string, lines long, orders long, revenue decimal(38,2), batch_id long"
+_TOTALS_SCHEMA = "year int, category string, lines long, orders long, revenue decimal(38,2), batch_id long"
+
+
+def _latest_totals(spark: SparkSession, root: str, before: int) -> DataFrame | None:
+    """The totals written by the latest batch before ``before`` (one small table per batch)."""
+    path = f"{root}/totals"
+    if not path_exists(spark, path):
+        return None
+    stored = spark.read.schema(_TOTALS_SCHEMA).parquet(path).where(F.col("batch_id") < before)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    return stored.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
@@ -80,12 +93,16 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     delta = sums.join(order_counts, ["year", "category"], "left").select(
         "year", "category", "lines", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
     )
-    delta.write.mode("overwrite").parquet(batch_path(f"{root}/deltas", batch_id))
-    all_deltas = spark.read.schema(_DELTAS_SCHEMA).parquet(f"{root}/deltas").where(F.col("batch_id") <= batch_id)
-    totals = all_deltas.groupBy("year", "category").agg(
-        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    # batch N's totals are batch N-1's totals plus its own additions; a retried batch rewrites
+    # its own folder from the same previous totals
+    previous = _latest_totals(spark, root, before=batch_id)
+    combined = delta if previous is None else previous.unionByName(delta)
+    totals = combined.groupBy("year", "category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("orders").alias("orders"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
-    totals.write.mode("overwrite").parquet(f"{root}/totals")
+    totals.write.mode("overwrite").parquet(batch_path(f"{root}/totals", batch_id))
     new_pairs.unpersist()
     batch.unpersist()
 
@@ -111,7 +128,11 @@ def run_category_revenue(
 
 
 def read_category_revenue(spark: SparkSession, output_root: str) -> DataFrame:
-    return spark.read.parquet(f"{output_root}/totals").select(
+    """The latest totals: one row per (year, label) with lines, orders and revenue."""
+    totals = _latest_totals(spark, output_root, before=1 << 62)
+    if totals is None:
+        return spark.createDataFrame([], "year int, category string, lines bigint, orders bigint, revenue double")
+    return totals.select(
         F.col("year").cast("int").alias("year"),
         "category",
         F.col("lines").cast("bigint").alias("lines"),

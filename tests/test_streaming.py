@@ -59,3 +59,35 @@ def test_daily_orders_count_late_and_repeated_rows_once(spark, scratch):
     assert got == {"2018-01-02": (2, 1), "2018-01-01": (1, 1)}
     quarantined = sorted(r.order_id for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert quarantined == ["x", "y"]
+
+
+def test_category_revenue_waits_for_orders_and_survives_restarts(spark, scratch):
+    from starmart.streaming import category_revenue
+
+    lookups = {
+        "customers": spark.createDataFrame([("c1", "u1", 1000, "city", "ST")], SOURCE_SCHEMAS["customers"]),
+        "products": spark.createDataFrame(
+            [("p1", "cat_a", 1, 1, 1), ("p2", "cat_b", 1, 1, 1)], SOURCE_SCHEMAS["products"]
+        ),
+        "category_translation": spark.createDataFrame(
+            [("cat_a", "garden_tools"), ("cat_b", "yard_tools")], SOURCE_SCHEMAS["category_translation"]
+        ),
+        "sellers": spark.createDataFrame([("s1", 1000, "town", "ST")], SOURCE_SCHEMAS["sellers"]),
+    }
+    items = [
+        ("o1", 1, "p1", "s1", 10.10, 1.00), ("o1", 2, "p1", "s1", 5.05, 0.0),
+        ("o2", 1, "p2", "s1", 3.30, 0.70), ("o2", 1, "p2", "s1", 3.30, 0.70),
+        ("o3", 1, "p1", "s1", 99.0, 1.0),
+    ]
+    items_dir, orders_dir, out = f"{scratch}/items", f"{scratch}/orders", f"{scratch}/out"
+    land(spark, items, "order_items", items_dir, "a")
+    land(spark, [("o9", "c1", "shipped", "2018-05-05 05:05:05")], "purchase_orders", orders_dir, "a")
+    category_revenue.run_category_revenue(spark, items_dir, orders_dir, lookups, out)
+    land(spark, [("o1", "c1", "delivered", "2017-03-04 10:00:00")], "purchase_orders", orders_dir, "b")
+    category_revenue.run_category_revenue(spark, items_dir, orders_dir, lookups, out)
+    land(spark, [("o2", "c1", "delivered", "2018-01-01 00:00:00"), ("o1", "c1", "delivered", "2017-03-04 10:00:00")],
+         "purchase_orders", orders_dir, "c")
+    category_revenue.run_category_revenue(spark, items_dir, orders_dir, lookups, out)
+    got = {(r.year, r.category): (r.lines, r.orders, r.revenue)
+           for r in category_revenue.read_category_revenue(spark, out).collect()}
+    assert got == {(2017, "Garden Tools"): (2, 1, 16.15), (2018, "Yard Tools"): (2, 1, 8.0)}
