@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import dimensions as dims
 from starmart.operators import sales
+from concurrent.futures import ThreadPoolExecutor
+
 from starmart.operators.facts import sales_lines
+from starmart.sources.store import write_counted
 from starmart.sources.tables import load_sources
+from starmart.workspace import work_dir
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,3 +152,68 @@ def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores 1..5 per buying person."""
     return sales.rfm_scores(_lines(spark, source_dir))
+
+
+# Reports computed from the fact lines alone, by name.
+LINE_REPORTS = {
+    "revenue_by_category_year": sales.revenue_by_category_year,
+    "revenue_by_month": sales.revenue_by_month,
+    "average_order_value_by_month": sales.average_order_value_by_month,
+    "monthly_revenue_growth": sales.monthly_revenue_growth,
+    "revenue_by_customer_state": sales.revenue_by_customer_state,
+    "top_sellers_by_year": sales.top_sellers_by_year,
+    "seller_rank_by_state": sales.seller_rank_by_state,
+    "category_rank_by_state": sales.category_rank_by_state,
+    "top_categories_by_year": sales.top_categories_by_year,
+    "top_products_by_category": sales.top_products_by_category,
+    "revenue_rollup_calendar": sales.revenue_rollup_calendar,
+    "revenue_pivot_category_quarter": sales.revenue_pivot_category_quarter,
+    "cumulative_revenue_by_year": sales.cumulative_revenue_by_year,
+    "revenue_by_weekday": sales.revenue_by_weekday,
+    "freight_ratio_by_category": sales.freight_ratio_by_category,
+    "canceled_revenue_by_category": sales.canceled_revenue_by_category,
+    "price_quantiles_by_category": sales.price_quantiles_by_category,
+    "price_quantiles_by_category_approx": sales.price_quantiles_by_category_approx,
+    "distinct_buyers_by_month_approx": sales.distinct_buyers_by_month_approx,
+    "category_pair_cooccurrence": sales.category_pair_cooccurrence,
+    "seller_revenue_concentration": sales.seller_revenue_concentration,
+    "customer_lifetime_value": sales.customer_lifetime_value,
+    "repeat_purchase_rate": sales.repeat_purchase_rate,
+    "first_purchase_cohorts": sales.first_purchase_cohorts,
+    "new_vs_returning_revenue": sales.new_vs_returning_revenue,
+    "rfm_scores": sales.rfm_scores,
+}
+
+
+def run_sales_reports(
+    spark: SparkSession, source_dir: str, output_root: str, names: list[str] | None = None, parallelism: int = 4
+) -> DataFrame:
+    """Form the fact lines once, store them, and write each named report under ``output_root``.
+
+    The lines are written to the shared checkpoint folder and read back, so every report reads
+    the same stored columns instead of re-joining the sources, and a lost executor re-reads
+    files. Reports are independent Spark jobs and are submitted ``parallelism`` at a time.
+    Returns one row per report: report_name and rows_written.
+    """
+    chosen = list(names or LINE_REPORTS) + ([] if names else ["seller_customer_distance"])
+    sources = load_sources(spark, source_dir)
+    lines_path = f"{work_dir(spark, 'sales_lines')}/lines"
+    sales_lines(sources).write.parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    geo = dims.geo_dimension(sources["geolocation"]) if "seller_customer_distance" in chosen else None
+
+    def build(name: str) -> int:
+        if name == "seller_customer_distance":
+            report = sales.seller_customer_distance(lines, geo)
+        else:
+            report = LINE_REPORTS[name](lines)
+        return write_counted(report, f"{output_root.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        written = list(pool.map(build, chosen))
+    return spark.createDataFrame(list(zip(chosen, written)), "report_name string, rows_written bigint")
+
+
+def sales_reports_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales report written from one stored copy of the fact lines; rows per report."""
+    return run_sales_reports(spark, source_dir, work_dir(spark, "sales_reports"))

@@ -56,3 +56,16 @@ def test_price_quantiles_approx_within_rank_tolerance(spark, sf001):
             ranks = [i for i, x in enumerate(prices) if x == value]
             assert ranks, f"{value} is not a price of {category}"
             assert min(abs(i - exact_rank) for i in ranks) <= max(1, 0.01 * n)
+
+
+def test_batch_of_reports_equals_single_jobs(spark, sf0001, scratch):
+    from starmart.sources.csv import same_multiset
+
+    names = ["revenue_by_month", "top_sellers_by_year", "rfm_scores", "category_pair_cooccurrence"]
+    summary = {r.report_name: r.rows_written for r in sales.run_sales_reports(spark, sf0001, scratch, names).collect()}
+    assert set(summary) == set(names)
+    for name in names:
+        stored = spark.read.parquet(f"{scratch}/{name}")
+        single = getattr(sales, name)(spark, sf0001)
+        assert stored.count() == summary[name]
+        assert same_multiset(stored, single.select(*stored.columns))
