@@ -107,6 +107,7 @@ def late_order_arrivals(
     raw = spark.read.parquet(f"{source_dir.rstrip('/')}/purchase_orders.parquet").select(
         "*", F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("row_index")
     )
+    # fail fast when a declared column is missing; the rows are read with their file positions
     conform(raw, SOURCE_SCHEMAS["purchase_orders"], "purchase_orders")
     rows = raw.select(
         F.col("order_id").cast("string").alias("order_id"),
