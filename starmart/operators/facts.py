@@ -114,6 +114,55 @@ def sales_lines(sources: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def lines_from_model(model: dict[str, DataFrame]) -> DataFrame:
+    """Fact lines with their attributes, read back from a built or stored model.
+
+    Columns: order_id, product_id, seller_id, price, freight, line_revenue, purchase_date,
+    category, customer_unique_id, customer_city, customer_state, customer_zip, seller_city,
+    seller_state, seller_zip. The model does not carry order status, line numbers or customer
+    ids, so reports that need those read the sources instead. Dimension lookups are joined on
+    their surrogate keys; the date and geography dimensions are broadcast behind a size check.
+    """
+    fact = model["fact_sales"]
+    geo = model["dim_geo"]
+    geo_zip = broadcast_if_small(geo.select("geo_key", "zip_prefix"), rows=known_rows(geo))
+    dates = broadcast_if_small(
+        model["dim_date"].select("date_key", F.col("calendar_date").alias("purchase_date")),
+        rows=known_rows(model["dim_date"]),
+    )
+    products = model["dim_product"].select("product_key", "product_id", "category")
+    customers = (
+        model["dim_customer"]
+        .join(geo_zip, "geo_key", "left")
+        .select(
+            "customer_key", "customer_unique_id",
+            F.col("city").alias("customer_city"), F.col("state").alias("customer_state"),
+            F.col("zip_prefix").alias("customer_zip"),
+        )
+    )
+    sellers = (
+        model["dim_seller"]
+        .join(geo_zip, "geo_key", "left")
+        .select(
+            "seller_key", "seller_id",
+            F.col("city").alias("seller_city"), F.col("state").alias("seller_state"),
+            F.col("zip_prefix").alias("seller_zip"),
+        )
+    )
+    return (
+        fact.join(dates, "date_key")
+        .join(products, "product_key")
+        .join(customers, "customer_key")
+        .join(sellers, "seller_key")
+        .select(
+            "order_id", "product_id", "seller_id", "price", "freight",
+            revenue_cents(F.col("price"), F.col("freight")).alias("line_revenue"),
+            "purchase_date", "category", "customer_unique_id", "customer_city", "customer_state",
+            "customer_zip", "seller_city", "seller_state", "seller_zip",
+        )
+    )
+
+
 def customer_keys(customers: DataFrame, dim_geo: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """customer_id -> (customer_key, person) of the dimension row matching its person, city,
     state and geo key."""
@@ -249,6 +298,7 @@ __all__ = [
     "FACT_COLUMNS",
     "MISSING_LABEL",
     "distinct_orders",
+    "lines_from_model",
     "order_context",
     "order_keys",
     "parsed_orders",

@@ -27,15 +27,30 @@ def test_model_job_on_odd_rows(spark, odd, job):
 
 
 def test_rebuild_writes_identical_rows_and_keys(spark, sf0001, scratch):
-    from starmart.sources.store import REPLACED
+    import glob
+
     from starmart.sources.csv import same_multiset
+    from starmart.sources.store import REPLACED
 
     root = f"{scratch}/model"
     first = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
     second = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
     assert first == second and set(first) == set(model.MODEL_TABLES)
-    import glob
-
     (previous,) = glob.glob(f"{root}/{REPLACED}/*")
     for name in model.MODEL_TABLES:
         assert same_multiset(spark.read.parquet(f"{root}/{name}"), spark.read.parquet(f"{previous}/{name}"))
+
+
+def test_reports_from_the_stored_model_equal_reports_from_sources(spark, sf0001, scratch):
+    from starmart.operators import sales as reports
+    from starmart.operators.facts import lines_from_model, sales_lines
+    from starmart.sources.csv import same_multiset
+    from starmart.sources.store import read_model
+    from starmart.sources.tables import load_sources
+
+    root = f"{scratch}/model"
+    model.star_schema_build(spark, sf0001, output_root=root).collect()
+    stored_lines = lines_from_model(read_model(spark, root, model.MODEL_TABLES))
+    direct_lines = sales_lines(load_sources(spark, sf0001))
+    for report in (reports.revenue_by_category_year, reports.customer_lifetime_value, reports.revenue_by_customer_state):
+        assert same_multiset(report(stored_lines), report(direct_lines))
