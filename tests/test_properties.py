@@ -35,3 +35,32 @@ def test_keys_follow_sorted_grain(spark, data, parts):
     keyed = sorted((r.key, r.a, r.b) for r in add_surrogate_key(df, "key", ["a", "b"]).collect())
     assert [(a, b) for _, a, b in keyed] == distinct
     assert [k for k, _, _ in keyed] == list(range(1, len(distinct) + 1))
+
+
+def _python_wallclock(text):
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return None
+
+
+stamps = st.builds(
+    lambda y, mo, d, h, mi, s, sep, tail: f"{y:04d}-{mo:02d}-{d:02d}{sep}{h:02d}:{mi:02d}:{s:02d}{tail}",
+    st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32), st.integers(0, 25),
+    st.integers(0, 61), st.integers(0, 61), st.sampled_from([" ", "T", "  "]), st.sampled_from(["", "", "Z", " "]),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(stamps, st.none(), st.just("")), min_size=1, max_size=80))
+def test_wallclock_parsing_equals_strict_strptime(spark, texts):
+    from starmart.functions.timestamps import parse_wallclock
+
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(parse_wallclock(F.col("s"))).collect()]
+    assert got == [_python_wallclock(t) for t in texts]
