@@ -5,16 +5,14 @@ the two streams meet in a stream-stream join that keeps both sides in state. Rep
 are dropped before the join; repeated lines each count. Products, sellers and customers are
 fixed lookups joined to the streams.
 
-Each micro-batch of newly matched lines is folded into stored totals by ``foreachBatch``:
-
-* ``pairs/batch_id=N/year=Y`` - the (year, label, order) pairs first seen in batch N; a batch
-  reads back only the years it touches
-* ``totals/batch_id=N`` - the running totals after batch N: those of batch N-1 plus batch N's
-  additions to lines, orders and revenue per (year, label), so each batch costs the size of
-  the totals, not the length of the stream
-
-A retried batch rewrites its own folders and ignores its earlier attempt, so the totals stay
-exact across failures and restarts.
+One query carries two branches of the joined lines: every line, and - through a stateful
+deduplication on (year, label, order) - the first line of each order in each label, flagged.
+Each micro-batch is folded by ``foreachBatch`` into ``totals/batch_id=N``: the totals of batch
+N-1 plus the batch's lines, revenue and newly seen orders per (year, label). A batch therefore
+costs its own size plus the (small) totals, never the length of the stream, and a retried batch
+rewrites its own folder from the same previous totals, so the result stays exact across failures
+and restarts. Both branches keep their join state; the deduplication keeps one entry per
+(year, label, order).
 """
 
 from __future__ import annotations
@@ -51,8 +49,7 @@ def matched_lines(
     )
 
 
-# Stored layouts, declared so that folders of empty batches read back without inference.
-_PAIRS_SCHEMA = "category string, order_id string, batch_id long, year int"
+# Stored layout of the totals, declared so that folders of empty batches read back.
 _TOTALS_SCHEMA = "year int, category string, lines long, orders long, revenue decimal(38,2), batch_id long"
 
 
@@ -69,29 +66,16 @@ def _latest_totals(spark: SparkSession, root: str, before: int) -> DataFrame | N
 
 
 def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
-    """Add one micro-batch of matched lines to the stored totals (idempotent per batch id)."""
-    prior = f"{root}/pairs"
-    batch = batch.persist()
-    batch_pairs = batch.select("year", "category", "order_id").distinct()
-    years = [r[0] for r in batch_pairs.select("year").distinct().collect()]
-    if path_exists(spark, prior) and years:
-        # pairs are stored by batch and year; only earlier batches of this batch's years are read
-        seen = (
-            spark.read.schema(_PAIRS_SCHEMA).parquet(prior)
-            .where((F.col("batch_id") < batch_id) & F.col("year").isin(years))
-            .select("year", "category", "order_id")
-        )
-        new_pairs = batch_pairs.join(seen, ["year", "category", "order_id"], "left_anti")
-    else:
-        new_pairs = batch_pairs
-    new_pairs = new_pairs.persist()
-    new_pairs.write.mode("overwrite").partitionBy("year").parquet(batch_path(prior, batch_id))
-    order_counts = new_pairs.groupBy("year", "category").agg(F.count(F.lit(1)).alias("orders"))
-    sums = batch.groupBy("year", "category").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("line_revenue").cast("decimal(38,2)").alias("revenue")
-    )
-    delta = sums.join(order_counts, ["year", "category"], "left").select(
-        "year", "category", "lines", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "revenue"
+    """Add one micro-batch to the running totals (idempotent per batch id).
+
+    Rows flagged ``first_of_pair`` mark a (year, label, order) seen for the first time and add
+    one order; the other rows are lines and add to lines and revenue.
+    """
+    first = F.col("first_of_pair")
+    delta = batch.groupBy("year", "category").agg(
+        F.count_if(~first).alias("lines"),
+        F.count_if(first).alias("orders"),
+        F.coalesce(F.sum(F.when(~first, F.col("line_revenue"))), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
     # batch N's totals are batch N-1's totals plus its own additions; a retried batch rewrites
     # its own folder from the same previous totals
@@ -103,8 +87,6 @@ def fold_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
         F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
     totals.write.mode("overwrite").parquet(batch_path(f"{root}/totals", batch_id))
-    new_pairs.unpersist()
-    batch.unpersist()
 
 
 def run_category_revenue(
@@ -112,13 +94,24 @@ def run_category_revenue(
     output_root: str, trigger: dict = AVAILABLE_NOW, files_per_batch: int = 2,
 ) -> None:
     """Start (or resume) the streaming revenue totals."""
-    items = read_arrivals(spark, items_arrivals, SOURCE_SCHEMAS["order_items"], files_per_batch)
-    orders = read_arrivals(spark, orders_arrivals, SOURCE_SCHEMAS["purchase_orders"], files_per_batch)
-    matched = matched_lines(
-        items, orders, lookups["customers"], lookups["products"], lookups["category_translation"], lookups["sellers"]
+
+    def matched() -> DataFrame:
+        items = read_arrivals(spark, items_arrivals, SOURCE_SCHEMAS["order_items"], files_per_batch)
+        orders = read_arrivals(spark, orders_arrivals, SOURCE_SCHEMAS["purchase_orders"], files_per_batch)
+        return matched_lines(
+            items, orders, lookups["customers"], lookups["products"], lookups["category_translation"],
+            lookups["sellers"],
+        )
+
+    lines = matched().withColumn("first_of_pair", F.lit(False))
+    firsts = (
+        matched()
+        .dropDuplicates(["year", "category", "order_id"])
+        .withColumn("first_of_pair", F.lit(True))
     )
     query = (
-        matched.writeStream.outputMode("append")
+        lines.unionByName(firsts)
+        .writeStream.outputMode("append")
         .foreachBatch(lambda batch, batch_id: fold_batch(spark, batch, batch_id, output_root))
         .option("checkpointLocation", f"{output_root}/_checkpoints/category_revenue")
         .trigger(**trigger)
