@@ -37,14 +37,14 @@ def _previous_summary(spark: SparkSession, root: str, batch_id: int) -> DataFram
 
 
 def fold_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, capacity: int) -> None:
-    counts = (
+    per_seller = (
         batch.where(F.col("seller_id").isNotNull())
         .groupBy("seller_id")
         .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("seller_id"))
-        .limit(capacity + 1)
+        .persist()
     )
-    rows_in_batch = batch.where(F.col("seller_id").isNotNull()).count()
+    rows_in_batch = per_seller.agg(F.sum("n")).first()[0] or 0
+    counts = per_seller.orderBy(F.desc("n"), F.asc("seller_id")).limit(capacity + 1)
     previous = _previous_summary(spark, root, batch_id)
     slack = 0
     total = rows_in_batch
@@ -68,6 +68,7 @@ def fold_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
         .withColumn("total", F.lit(total).cast("bigint"))
     )
     pruned.write.mode("overwrite").parquet(batch_path(f"{root}/summary", batch_id))
+    per_seller.unpersist()
 
 
 def run_heavy_sellers(
