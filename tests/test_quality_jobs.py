@@ -23,7 +23,9 @@ def test_job_matches_reference(spark, sf001, module, job):
 
 
 ODD = [(quality, "data_quality_suite"), (cleaning, "fact_rejected_items"), (cleaning, "orders_clean_quarantine"),
-       (quality, "dq_orphan_items"), (cleaning, "city_spelling_variants")]
+       (quality, "dq_orphan_items"), (cleaning, "city_spelling_variants"), (quality, "zips_without_coordinates"),
+       (quality, "geo_outlier_points"), (quality, "translation_conflicts"), (quality, "multi_address_persons"),
+       (quality, "timestamp_parse_failures"), (cleaning, "dedupe_source_rows")]
 
 
 @pytest.mark.parametrize("module,job", ODD, ids=[j for _, j in ODD])

@@ -69,3 +69,16 @@ def test_batch_of_reports_equals_single_jobs(spark, sf0001, scratch):
         single = getattr(sales, name)(spark, sf0001)
         assert stored.count() == summary[name]
         assert same_multiset(stored, single.select(*stored.columns))
+
+
+# The small copy of the tables with NULLs, repeated rows and repeated keys.
+ODD_REPORTS = [
+    "revenue_by_category_year", "monthly_revenue_growth", "seller_rank_by_state",
+    "category_pair_cooccurrence", "rfm_scores", "price_quantiles_by_category",
+    "seller_customer_distance", "new_vs_returning_revenue",
+]
+
+
+@pytest.mark.parametrize("job", ODD_REPORTS)
+def test_report_on_odd_rows(spark, odd, job):
+    assert_matches_sql(getattr(sales, job)(spark, odd), reference_sql(job), odd)
