@@ -37,3 +37,12 @@ def test_profile_table_approx_within_bounds(spark, sf001):
         else:
             assert math.isclose(g.mean, e[10], rel_tol=1e-9)
             assert e[6] <= g.q1 <= g.median <= g.q3 <= e[7]
+
+
+def test_profile_json_report_on_odd_rows(spark, odd, scratch):
+    # the small copy of the tables with NULLs, repeated rows and repeated keys
+    assert_matches_sql(profiles.profile_json_report(spark, odd, scratch), reference_sql("profile_json_report"), odd)
+
+
+def test_profile_drift_check_on_odd_rows(spark, odd, scratch):
+    assert_matches_sql(profiles.profile_drift_check(spark, odd, output_root=scratch), reference_sql("profile_drift_check"), odd)
