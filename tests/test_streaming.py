@@ -91,3 +91,26 @@ def test_category_revenue_waits_for_orders_and_survives_restarts(spark, scratch)
     got = {(r.year, r.category): (r.lines, r.orders, r.revenue)
            for r in category_revenue.read_category_revenue(spark, out).collect()}
     assert got == {(2017, "Garden Tools"): (2, 1, 16.15), (2018, "Yard Tools"): (2, 1, 8.0)}
+
+
+def test_fact_appends_across_a_restart_equal_the_batch_fact(spark, sf0001, scratch):
+    from pyspark.sql import functions as F
+
+    from starmart.plans.model import build_model
+    from starmart.sources.csv import same_multiset
+    from starmart.sources.tables import load_sources
+    from starmart.streaming import fact_append
+
+    sources = load_sources(spark, sf0001)
+    model_root, folder = f"{scratch}/model", f"{scratch}/items"
+    fact_append.store_dimensions(sources, model_root)
+    items = sources["order_items"].withColumn("half", F.when(F.rand(seed=3) < 0.5, 0).otherwise(1))
+    for half in (0, 1):
+        staging = f"{folder}_staging/{half}"
+        items.where(F.col("half") == half).drop("half").coalesce(1).write.parquet(staging)
+        os.makedirs(folder, exist_ok=True)
+        for i, f in enumerate(sorted(glob.glob(f"{staging}/*.parquet"))):
+            os.rename(f, f"{folder}/part{half}_{i}.parquet")
+        fact_append.run_fact_append(spark, folder, sources, model_root)
+    stored = fact_append.read_fact(spark, model_root)
+    assert same_multiset(stored, build_model(sources)["fact_sales"])
