@@ -105,3 +105,14 @@ def test_csv_positional_binding_follows_field_order(spark, scratch):
     _write(f"{scratch}/t/part.csv", "k,ts,amt,fee\n01037,2020-02-03 10:00:00,5.5,1.5\n")
     rows = read_csv(spark, f"{scratch}/t", SCHEMA, bind="position").collect()
     assert [tuple(r) for r in rows] == [(1037, None, 5.5)]
+
+
+def test_zipped_csv_handles_quoting_and_empty_members(spark, scratch):
+    root = f"{scratch}/zips"
+    os.makedirs(root)
+    schema = StructType([StructField("k", IntegerType()), StructField("note", StringType())])
+    with zipfile.ZipFile(f"{root}/a.zip", "w") as z:
+        z.writestr("dir/items_1.csv", 'note,k\n"a, b",1\n"line\nbreak",2\n"",3\n,4\n')
+        z.writestr("items_2.csv", "k,note\n")
+    rows = sorted(tuple(r) for r in read_zipped_csv(spark, root, "items_*.csv", schema).collect())
+    assert rows == [(1, "a, b"), (2, "line\nbreak"), (3, ""), (4, None)]
