@@ -116,3 +116,18 @@ def test_zipped_csv_handles_quoting_and_empty_members(spark, scratch):
         z.writestr("items_2.csv", "k,note\n")
     rows = sorted(tuple(r) for r in read_zipped_csv(spark, root, "items_*.csv", schema).collect())
     assert rows == [(1, "a, b"), (2, "line\nbreak"), (3, ""), (4, None)]
+
+
+def test_csv_load_report_flags_differences_and_bad_cells(spark, scratch):
+    from starmart.sources.csv import csv_load_report
+
+    schemas = {"t": SCHEMA, "u": SCHEMA}
+    _write(f"{scratch}/csv/t/part.csv", "fee,amt,k\n1.5,5.5,1\n1.5,5.5,1\n")
+    _write(f"{scratch}/csv/u/part.csv", "k,amt,fee\n2,x,1.0\n")
+    expected = {
+        "t": spark.createDataFrame([(1, 5.5, 1.5), (1, 5.5, 1.5)], SCHEMA),
+        "u": spark.createDataFrame([(2, 3.0, 1.0)], SCHEMA),
+    }
+    report = {r.table_name: r for r in csv_load_report(spark, f"{scratch}/csv", expected, schemas).collect()}
+    assert (report["t"].rows_read, report["t"].bad_cells, report["t"].matches) == (2, 0, True)
+    assert (report["u"].rows_read, report["u"].bad_cells, report["u"].matches) == (1, 1, False)
