@@ -227,3 +227,11 @@ def test_exact_label_path_equals_python_title(spark):
     df = spark.createDataFrame([(n,) for n in names], "s string")
     got = [r[0] for r in df.select(category_label(F.col("s"), exact=True)).collect()]
     assert got == ["N/A" if not n else n.replace("_", " ").title() for n in names]
+
+
+def test_generic_status_dimension_puts_null_first_and_counts_orders_once(spark):
+    orders = [("o1", "c", "delivered", "x"), ("o1", "c", "delivered", "x"), ("o2", "c", None, "x"),
+              ("o3", "c", "Delivered", "x"), ("o4", "c", "delivered ", "x"), ("o5", "c", "delivered", "x")]
+    df = spark.createDataFrame(orders, SOURCE_SCHEMAS["purchase_orders"])
+    rows = [tuple(r) for r in dims.order_status_dimension(df).orderBy("status_key").collect()]
+    assert rows == [(None, 1, 1), ("Delivered", 2, 1), ("delivered", 3, 2), ("delivered ", 4, 1)]
