@@ -235,3 +235,16 @@ def test_generic_status_dimension_puts_null_first_and_counts_orders_once(spark):
     df = spark.createDataFrame(orders, SOURCE_SCHEMAS["purchase_orders"])
     rows = [tuple(r) for r in dims.order_status_dimension(df).orderBy("status_key").collect()]
     assert rows == [(None, 1, 1), ("Delivered", 2, 1), ("delivered", 3, 2), ("delivered ", 4, 1)]
+
+
+def test_haversine_matches_a_python_computation(spark):
+    from starmart.functions.geo import haversine_km
+
+    points = [(-23.55, -46.63, -22.91, -43.17), (0.0, 0.0, 0.0, 0.0), (-10.0, -50.0, 5.0, -35.0)]
+    df = spark.createDataFrame(points, "a double, b double, c double, d double")
+    got = [r[0] for r in df.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    for (lat1, lng1, lat2, lng2), km in zip(points, got):
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lng2 - lng1) / 2) ** 2
+        assert math.isclose(km, 2 * 6371 * math.asin(math.sqrt(h)), rel_tol=1e-12, abs_tol=1e-9)
+    assert 350 < got[0] < 365
