@@ -20,7 +20,7 @@ from starmart.operators.keys import add_surrogate_key
 
 BLOCK_WORDS = 512
 # A source with fewer than this many full blocks is cut into shorter ones, to meet its target closely.
-LEAST_BLOCKS = 256
+LEAST_BLOCKS = 1024
 SLOTS_PER_SHARD = 4096
 # Multipliers of the permutations. No number of blocks is a multiple of all three.
 PRIMES = (536870909, 536870879, 536870869)
@@ -124,10 +124,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float], repeats: float =
     taken = parts.groupBy("doc_id", "pass").agg(
         F.sum("words").alias("__words"), F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__parts")
     )
-    taken = taken.join(sizes.select("doc_id", "size").distinct(), "doc_id").drop("pass")
+    taken = taken.join(sizes.select("doc_id", F.col("size").alias("__size")).distinct(), "doc_id").drop("pass")
     words = F.expr(r"regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0)")
     pieces = F.transform("__parts", lambda p: F.slice(F.col("__all"), (p["start"] + 1).cast("int"), p["words"].cast("int")))
-    whole = F.col("__words") >= F.col("size")
+    whole = F.col("__words") >= F.col("__size")
     text = F.when(whole, F.col("text")).otherwise(F.ltrim(F.array_join(F.flatten(pieces), "")))
     out = docs.join(taken, "doc_id").withColumn("__all", F.when(~whole, words)).withColumn("text", text)
     if "n_chars" in docs.columns:
