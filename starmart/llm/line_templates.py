@@ -28,7 +28,9 @@ VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line`` (its number), ``tokens`` with variable ones masked, and ``leaf``."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    masked = F.regexp_replace(F.trim("content"), VARIABLE, "<*>")
+    content = F.trim("content")
+    # Most lines have no digit and need no replacement.
+    masked = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace(content, VARIABLE, "<*>")).otherwise(content)
     lines = lines.select("doc_id", "line", F.split(masked, r"\s+").alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
     return lines.where(F.size("tokens") >= LEAST_TOKENS).select("*", leaf.alias("leaf"))
