@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,3 +55,10 @@ def running_start(rows: DataFrame, group: str, row_id: str, value: Column, name:
     )
     start = F.col("__slice_start") + before("__value", group, "__slice", order=["__place", row_id])
     return keyed.join(slices, [group, "__slice"]).select(*[F.col(f"`{c}`") for c in rows.columns], start.alias(name))
+
+
+def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of at most ``rows``, where results take more memory than the texts."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]

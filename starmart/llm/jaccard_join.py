@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import small_batches, stored
 from starmart.llm.components import components
 from starmart.operators.joins import broadcast_if_small
 
@@ -121,7 +121,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     limit = np.uint64(int(COUNTED_SHARE * 2**64))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = shingles(text, words)
@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     )
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [signed(shingles(t, words)) for t in batch["text"]]})
 
     wanted = docs.select("doc_id", "text").join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")

@@ -47,18 +47,17 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     # Each different line of a leaf with several counts once for the leaf's template.
     different = _lines(docs).join(varied, "leaf", "left_semi").select("leaf", F.xxhash64("tokens").alias("own"), "tokens")
-    different = stored(
-        different.select("leaf", "own", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens")).distinct(),
-        "line_tokens",
-    )
+    placed = F.transform("tokens", lambda token, position: F.xxhash64(position, token))
+    different = stored(different.select("leaf", "own", placed.alias("tokens")).distinct(), "line_tokens")
     sizes = different.groupBy("leaf").agg(F.count("*").alias("n"))
-    at = different.select("leaf", F.posexplode("tokens").alias("position", "token")).groupBy("leaf", "position", "token")
+    at = different.select("leaf", F.explode("tokens").alias("token")).groupBy("leaf", "token")
     usual = at.agg(F.count("*").alias("times")).join(sizes, "leaf").where("2 * times >= n")
-    usual = usual.groupBy("leaf").agg(F.collect_set(F.struct("position", "token")).alias("template"))
-    agreed = F.size(F.array_intersect("template", F.transform("tokens", lambda t, i: F.struct(i.alias("position"), t.alias("token")))))
-    fits = different.join(usual, "leaf").where(agreed >= AGREEMENT * F.size("tokens")).select("leaf", "own", F.lit(True).alias("fits"))
+    usual = usual.groupBy("leaf").agg(F.collect_set("token").alias("template"))
+    agreed = F.size(F.array_intersect("template", "tokens")) >= AGREEMENT * F.size("tokens")
+    fits = different.join(usual, "leaf").where(agreed).select("leaf", "own", F.lit(True).alias("fits"))
 
-    named = lines.join(fits, ["leaf", "own"], "left").select("doc_id", "line", "leaf", F.when(F.col("fits"), 0).otherwise(F.col("own")).alias("own"))
+    own = F.when(F.col("fits"), 0).otherwise(F.col("own")).alias("own")
+    named = lines.join(fits, ["leaf", "own"], "left").select("doc_id", "line", "leaf", own)
     named = stored(named, "line_templates")
     spread = named.groupBy("leaf", "own").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     again = named.join(spread.where("first < last"), ["leaf", "own"]).where("doc_id > first")
