@@ -7,8 +7,8 @@ cased letters (any script) gets a title-case first letter and lower-case rest, t
 ``N/A``; whitespace is kept as typed.
 
 Everything stays a JVM expression (no Python UDF), so the label is computed inside whole-stage
-codegen. The title-case form of a letter may be two letters (``ß`` gives ``Ss``): the first letter
-is upper-cased and everything after its first character lower-cased again.
+codegen. A letter's title-case form may be two letters (``ß`` gives ``Ss``) or one of its own (``ǆ``
+gives ``ǅ``), and a Georgian word keeps its letters.
 """
 
 from __future__ import annotations
@@ -26,13 +26,7 @@ MISSING_LABEL = "N/A"
 
 
 def _title_run(run: Column) -> Column:
-    upper_first = F.upper(F.substr(run, F.lit(1), F.lit(1)))
-    titled_first = F.concat(
-        F.substr(upper_first, F.lit(1), F.lit(1)), F.lower(F.substr(upper_first, F.lit(2)))
-    )
-    return F.when(
-        run.rlike(_STARTS_CASED), F.concat(titled_first, F.lower(F.substr(run, F.lit(2))))
-    ).otherwise(run)
+    return F.when(run.rlike(_STARTS_CASED), F.initcap(run)).otherwise(run)
 
 
 def title_case(text: Column) -> Column:
@@ -44,9 +38,9 @@ def title_case(text: Column) -> Column:
 def category_label(english_name: Column, exact: bool = False) -> Column:
     """Readable label of an English category name; never NULL.
 
-    The default is a JVM expression. ``exact=True`` applies Python's ``str.title`` in an
-    Arrow-batched pandas UDF instead, which also title-cases digraph letters (``ǆ`` gives
-    ``ǅ``); it is meant for the small translation table, not for order lines.
+    The default is a JVM expression. ``exact=True`` applies Python's ``str.title`` in an Arrow-batched
+    pandas UDF instead, for a few rare letters whose forms depend on the Unicode version; it is meant
+    for the small translation table, not for order lines.
     """
     if exact:
         # runs on executors; self-contained so that they need not import this package

@@ -233,9 +233,9 @@ def drift(baseline: DataFrame, current: DataFrame, numeric_columns: list[str], t
         .when(F.col("metric") == "null_rate", F.abs(F.col("current") - F.col("baseline")) > tol["null_rate"])
         .otherwise(relative(tol["mean"]))
     )
-    both = joined.where(F.col("baseline").isNotNull() & F.col("current").isNotNull()).withColumn(
-        "flagged", F.coalesce(flagged, F.lit(False))
-    )
+    # A metric without a value in just one slice, like the mean of an all-NULL column, has drifted.
+    appeared = F.col("baseline").isNull() != F.col("current").isNull()
+    both = joined.withColumn("flagged", F.coalesce(flagged, appeared))
     b_cols = baseline.select("column_name").distinct()
     c_cols = current.select("column_name").distinct()
     only_b = b_cols.join(c_cols, "column_name", "left_anti").select(

@@ -13,6 +13,7 @@ unquoted empty field read as NULL and a quoted empty field as the empty string.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ _UNQUOTED_EMPTY = "\u0000"
 
 
 BAD_CELLS = "__bad_cells"
+HEADER_BYTES = 65_536  # a header line is looked for in so much of a file
 
 
 @dataclass
@@ -55,12 +57,15 @@ def csv_reader(spark: SparkSession, multiline: bool = False):
     )
 
 
-def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> TypedCsv:
-    """Cast text columns to ``schema`` by name; count cells that are present but do not parse."""
-    present = set(raw.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+def _require_columns(raw: DataFrame, schema: StructType, table: str) -> None:
+    missing = [f.name for f in schema.fields if f.name not in set(raw.columns)]
     if missing:
         raise ValueError(f"{table}: declared columns missing from the CSV header: {missing}")
+
+
+def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> TypedCsv:
+    """Cast text columns to ``schema`` by name; count cells that are present but do not parse."""
+    _require_columns(raw, schema, table)
     typed, bad = [], []
     for f in schema.fields:
         text = F.col(f"`{f.name}`")
@@ -74,6 +79,34 @@ def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> Ty
     return TypedCsv(raw.select(*typed, bad_cells.alias(BAD_CELLS)))
 
 
+def load_by_header(spark: SparkSession, path: str, schema: StructType, table: str, multiline: bool = False) -> DataFrame:
+    """Text columns of ``schema`` from all files at ``path``, each file bound by its own header.
+
+    Files that share a header are read together. The headers are the first lines of the files, of which
+    only these reach the driver.
+    """
+    files = csv_reader(spark, multiline).load(path).inputFiles()
+    if len(files) < 2:
+        return csv_reader(spark, multiline).load(path)
+    names = [f.name for f in schema.fields]
+
+    def first_lines(batches):
+        for batch in batches:
+            batch["header"] = [bytes(head).split(b"\n", 1)[0].decode("utf-8-sig") for head in batch["header"]]
+            yield batch
+
+    start = spark.read.format("binaryFile").load(files).select("path", F.substring("content", 1, HEADER_BYTES).alias("header"))
+    headers: dict[str, list[str]] = {}
+    for row in start.mapInPandas(first_lines, "path string, header string").collect():
+        if row["header"].strip():
+            headers.setdefault(row["header"].rstrip("\r"), []).append(row["path"])
+    parts = [csv_reader(spark, multiline).load(paths) for _, paths in sorted(headers.items())]
+    for part in parts:
+        _require_columns(part, schema, table)
+    texts = [part.select(*[F.col(f"`{n}`") for n in names]) for part in parts]
+    return reduce(DataFrame.unionAll, texts) if texts else csv_reader(spark, multiline).load(path)
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, table: str = "table", multiline: bool = False,
     bind: str = "name",
@@ -88,7 +121,7 @@ def read_csv(
         return csv_reader(spark, multiline).schema(schema).load(path)
     if bind != "name":
         raise ValueError(f"bind must be 'name' or 'position', not {bind!r}")
-    return type_columns(csv_reader(spark, multiline).load(path), schema, table).table
+    return type_columns(load_by_header(spark, path, schema, table, multiline), schema, table).table
 
 
 def load_csv_sources(
@@ -121,7 +154,7 @@ def csv_load_report(
     """
     rows = []
     for name, schema in schemas.items():
-        raw = csv_reader(spark, multiline).load(f"{csv_root.rstrip('/')}/{name}")
+        raw = load_by_header(spark, f"{csv_root.rstrip('/')}/{name}", schema, name, multiline)
         typed = type_columns(raw, schema, name)
         counts = typed.checked.agg(
             F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(BAD_CELLS), F.lit(0)).alias("bad")

@@ -1,12 +1,12 @@
-"""Storing the model as Parquet, one folder per table under one output root.
-
-``write_model`` replaces all tables as one set. A run first writes every table into its own
-staging folder ``<root>/_staging/<run_id>/``, then drops a ``_COMMITTED`` marker there, and only
-then moves the staged folders into place (``<root>/<table>``), moving the replaced folders to
-``<root>/_replaced/<run_id>/`` (kept for rollback). A run that stops before its marker leaves the
-published tables untouched; a run that stops after it is finished by the next call, which rolls
-any committed staging folder forward before writing. Readers therefore always see six tables from
-one run. Moves are metadata operations of the Hadoop file system, not rewrites.
+"""Storing the model as Parquet, one complete set of tables per run.
+
+``write_model`` writes all tables of a run into a folder of their own, ``<root>/runs/<run_id>/<table>``.
+Only when every table is there does it publish the run, by creating one empty file in
+``<root>/current/`` whose name holds a growing number and the run's id. ``read_model`` lists that folder
+and reads the run with the highest number. So a reader always gets six tables of one run, whatever a
+writer is doing, and never changes anything itself; a run that stops early is never seen. Nothing is
+moved or overwritten, which on object stores would mean copying. Earlier runs stay for readers that
+still use them and for going back; delete old folders under ``runs`` as your retention requires.
 """
 
 from __future__ import annotations
@@ -17,71 +17,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-COMMIT_MARKER = "_COMMITTED"
-STAGING = "_staging"
-REPLACED = "_replaced"
+RUNS = "runs"
+CURRENT = "current"
 
 
-class _Fs:
-    """Thin access to the Hadoop file system the output root lives on."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path`` of any Hadoop file system, sorted; none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(folder)) if fs.exists(folder) else []
 
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.fs = self._Path(root).getFileSystem(conf)
 
-    def path(self, p: str):
-        return self._Path(p)
-
-    def exists(self, p: str) -> bool:
-        return bool(self.fs.exists(self.path(p)))
-
-    def mkdirs(self, p: str) -> None:
-        self.fs.mkdirs(self.path(p))
-
-    def touch(self, p: str) -> None:
-        self.fs.create(self.path(p), True).close()
-
-    def rename(self, src: str, dst: str) -> None:
-        if not self.fs.rename(self.path(src), self.path(dst)):
-            raise OSError(f"could not move {src} to {dst}")
-
-    def children(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
-
-    def delete_empty_dir(self, p: str) -> None:
-        if self.exists(p) and not self.children(p):
-            self.fs.delete(self.path(p), False)
-
-
-def _publish(fs: _Fs, root: str, run_id: str) -> None:
-    staged_root = f"{root}/{STAGING}/{run_id}"
-    replaced_root = f"{root}/{REPLACED}/{run_id}"
-    for name in sorted(fs.children(staged_root)):
-        if name == COMMIT_MARKER:
-            continue
-        target = f"{root}/{name}"
-        if fs.exists(target):
-            fs.mkdirs(replaced_root)
-            fs.rename(target, f"{replaced_root}/{name}")
-        fs.rename(f"{staged_root}/{name}", target)
-    fs.rename(f"{staged_root}/{COMMIT_MARKER}", f"{root}/_LAST_RUN_{run_id}")
-    fs.delete_empty_dir(staged_root)
-
-
-def recover(spark: SparkSession, root: str) -> list[str]:
-    """Finish publishing any run that committed but stopped while moving its tables."""
-    root = root.rstrip("/")
-    fs = _Fs(spark, root)
-    finished = []
-    for run_id in sorted(fs.children(f"{root}/{STAGING}")):
-        if fs.exists(f"{root}/{STAGING}/{run_id}/{COMMIT_MARKER}"):
-            _publish(fs, root, run_id)
-            finished.append(run_id)
-    return finished
+def _publish(spark: SparkSession, root: str, run_id: str) -> None:
+    published = folder_names(spark, f"{root}/{CURRENT}")
+    number = int(published[-1].split("_")[0]) + 1 if published else 1
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{CURRENT}/{number:012d}_{run_id}")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, False).close()
 
 
 def write_counted(df: DataFrame, path: str) -> int:
@@ -95,7 +47,7 @@ def write_counted(df: DataFrame, path: str) -> int:
 
 
 def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = None) -> dict[str, int]:
-    """Write every table of ``model`` under ``root`` as one consistent set; returns rows written.
+    """Write every table of ``model`` under ``root`` as one set and publish it; returns rows written.
 
     The tables' writes are independent Spark jobs and are submitted concurrently.
     """
@@ -103,23 +55,22 @@ def write_model(model: dict[str, DataFrame], root: str, run_id: str | None = Non
         return {}
     spark = next(iter(model.values())).sparkSession
     root = root.rstrip("/")
-    recover(spark, root)
     run_id = run_id or uuid.uuid4().hex
-    staged_root = f"{root}/{STAGING}/{run_id}"
     with ThreadPoolExecutor(max_workers=len(model)) as pool:
-        futures = {name: pool.submit(write_counted, df, f"{staged_root}/{name}") for name, df in model.items()}
+        futures = {name: pool.submit(write_counted, df, f"{root}/{RUNS}/{run_id}/{name}") for name, df in model.items()}
         written = {name: f.result() for name, f in futures.items()}
-    fs = _Fs(spark, root)
-    fs.touch(f"{staged_root}/{COMMIT_MARKER}")
-    _publish(fs, root, run_id)
+    _publish(spark, root, run_id)
     return written
 
 
 def read_model(spark: SparkSession, root: str, names: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
-    """Read stored model tables back, finishing an interrupted publish first."""
+    """Tables of the run published last."""
     root = root.rstrip("/")
-    recover(spark, root)
-    return {name: spark.read.parquet(f"{root}/{name}") for name in names}
+    published = folder_names(spark, f"{root}/{CURRENT}")
+    if not published:
+        raise FileNotFoundError(f"no model has been published under {root}")
+    run_id = published[-1].split("_", 1)[1]
+    return {name: spark.read.parquet(f"{root}/{RUNS}/{run_id}/{name}") for name in names}
 
 
 def register_views(model: dict[str, DataFrame]) -> None:

@@ -1,74 +1,56 @@
 """Heaviest sellers of the order-line stream with bounded memory.
 
 A Misra-Gries summary keeps at most ``capacity`` counters. Each micro-batch is first counted
-exactly per seller (a distributed aggregation), its ``capacity + 1`` largest counts are taken,
-merged with the stored summary, and the summary is pruned back: the (capacity + 1)-th largest
-merged count is subtracted from every counter and non-positive counters are dropped. The
+exactly per seller (a distributed aggregation) and all its counts are merged with the stored summary.
+Then the summary is pruned back once: the (capacity + 1)-th largest merged count is subtracted from
+every counter and non-positive counters are dropped. The
 subtracted amounts add up to ``slack``, which bounds how much any seller is undercounted, and
 never exceeds (rows seen) / (capacity + 1). Reporting ``count + slack`` therefore never
 undercounts and overcounts by at most that bound; any seller with more than rows / (capacity + 1)
 lines is guaranteed to be in the summary.
 
-Only the summary (at most ``capacity`` rows) is stored between batches, under
+Only the summary (at most ``capacity`` rows, and one without a seller that holds ``slack`` and the rows
+seen, so that both outlive a batch in which all counters cancel out) is stored between batches, under
 ``summary/batch_id=N``; a retried batch rewrites its own folder from the previous batch's.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.store import folder_names
 from starmart.sources.tables import SOURCE_SCHEMAS
 from starmart.streaming.common import AVAILABLE_NOW, batch_path, finish, read_arrivals
-from starmart.workspace import path_exists
 
 DEFAULT_CAPACITY = 2000
+SUMMARY = "seller_id string, n bigint, slack bigint, total bigint"
 
 
 def _previous_summary(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    path = f"{root}/summary"
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    last = stored.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return stored.where(F.col("batch_id") == last).drop("batch_id")
+    """The summary of the last batch before ``batch_id``; only its folder is read."""
+    folders = folder_names(spark, f"{root}/summary")
+    earlier = [name for name in folders if name.startswith("batch_id=") and int(name.split("=")[1]) < batch_id]
+    return spark.read.schema(SUMMARY).parquet(f"{root}/summary/{earlier[-1]}") if earlier else None
 
 
 def fold_counts(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, capacity: int) -> None:
-    per_seller = (
-        batch.where(F.col("seller_id").isNotNull())
-        .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .persist()
-    )
-    rows_in_batch = per_seller.agg(F.sum("n")).first()[0] or 0
-    counts = per_seller.orderBy(F.desc("n"), F.asc("seller_id")).limit(capacity + 1)
+    merged = batch.where(F.col("seller_id").isNotNull()).groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"))
+    slack = earlier = 0
     previous = _previous_summary(spark, root, batch_id)
-    slack = 0
-    total = rows_in_batch
-    merged = counts
     if previous is not None:
-        meta = previous.agg(F.max("slack"), F.max("total")).first()
-        slack = int(meta[0] or 0)
-        total += int(meta[1] or 0)
-        merged = (
-            previous.select("seller_id", "n").unionByName(counts)
-            .groupBy("seller_id").agg(F.sum("n").alias("n"))
-        )
-    ordered = merged.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("seller_id"))))
-    cut_row = ordered.where(F.col("pos") == capacity + 1).select("n").first()
-    cut = int(cut_row[0]) if cut_row else 0
-    pruned = (
-        ordered.where(F.col("pos") <= capacity)
-        .select("seller_id", (F.col("n") - F.lit(cut)).alias("n"))
-        .where(F.col("n") > 0)
-        .withColumn("slack", F.lit(slack + cut).cast("bigint"))
-        .withColumn("total", F.lit(total).cast("bigint"))
+        state = previous.where(F.col("seller_id").isNull()).first()
+        slack, earlier = state["slack"], state["total"]
+        kept = previous.where(F.col("seller_id").isNotNull()).select("seller_id", "n")
+        merged = merged.unionByName(kept).groupBy("seller_id").agg(F.sum("n").alias("n"))
+    rows = batch.where(F.col("seller_id").isNotNull()).count()
+    largest = merged.orderBy(F.desc("n"), F.asc("seller_id")).limit(capacity + 1).collect()
+    cut = largest[capacity]["n"] if len(largest) > capacity else 0
+    summary = [(r["seller_id"], r["n"] - cut, None, None) for r in largest if r["n"] > cut]
+    summary.append((None, None, slack + cut, earlier + rows))
+    spark.createDataFrame(summary, SUMMARY).coalesce(1).write.mode("overwrite").parquet(
+        batch_path(f"{root}/summary", batch_id)
     )
-    pruned.write.mode("overwrite").parquet(batch_path(f"{root}/summary", batch_id))
-    per_seller.unpersist()
 
 
 def run_heavy_sellers(
@@ -92,8 +74,10 @@ def read_heavy_sellers(spark: SparkSession, output_root: str, k: int = 20) -> Da
     summary = _previous_summary(spark, output_root, 1 << 62)
     if summary is None:
         return spark.createDataFrame([], "seller_id string, est_lines bigint")
+    slack = summary.where(F.col("seller_id").isNull()).first()["slack"]
     return (
-        summary.select("seller_id", (F.col("n") + F.col("slack")).cast("bigint").alias("est_lines"))
+        summary.where(F.col("seller_id").isNotNull())
+        .select("seller_id", (F.col("n") + F.lit(slack)).cast("bigint").alias("est_lines"))
         .orderBy(F.desc("est_lines"), F.asc("seller_id"))
         .limit(k)
     )

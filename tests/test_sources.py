@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from starmart.sources.csv import csv_reader, read_csv, same_multiset, type_columns
-from starmart.sources.store import COMMIT_MARKER, STAGING, read_model, write_model
+from starmart.sources import store
+from starmart.sources.store import RUNS, read_model, write_model
 from starmart.sources.zipped import read_zipped_csv
 
 SCHEMA = StructType([
@@ -87,18 +88,36 @@ def test_model_store_replaces_tables_as_one_set(spark, scratch):
 def test_uncommitted_run_leaves_published_tables(spark, scratch):
     root = f"{scratch}/model"
     write_model({"t": spark.createDataFrame([(1,)], "x int")}, root)
-    # a run that stopped before committing: staged data but no marker
-    spark.createDataFrame([(5,)], "x int").write.parquet(f"{root}/{STAGING}/stopped/t")
+    # a run that stopped before it was published
+    spark.createDataFrame([(5,)], "x int").write.parquet(f"{root}/{RUNS}/stopped/t")
     assert [r.x for r in read_model(spark, root, ["t"])["t"].collect()] == [1]
 
 
-def test_committed_run_is_rolled_forward(spark, scratch):
+def test_reading_while_a_run_is_written_gives_one_complete_run(spark, scratch, monkeypatch):
     root = f"{scratch}/model"
-    write_model({"t": spark.createDataFrame([(1,)], "x int")}, root)
-    # a run that committed, then stopped before moving its tables into place
-    spark.createDataFrame([(7,)], "x int").write.parquet(f"{root}/{STAGING}/done/t")
-    open(f"{root}/{STAGING}/done/{COMMIT_MARKER}", "w").close()
-    assert [r.x for r in read_model(spark, root, ["t"])["t"].collect()] == [7]
+    old, new = ({name: spark.createDataFrame([(x,)], "x int") for name in "abcdef"} for x in (1, 2))
+    write_model(old, root)
+    seen, publish = [], store._publish
+
+    def read_first(*args):
+        seen.append({r.x for t in read_model(spark, root, list("abcdef")).values() for r in t.collect()})
+        publish(*args)
+
+    monkeypatch.setattr(store, "_publish", read_first)
+    assert write_model(new, root) == dict.fromkeys("abcdef", 1)
+    assert seen == [{1}]
+    assert {r.x for t in read_model(spark, root, list("abcdef")).values() for r in t.collect()} == {2}
+
+
+def test_csv_files_of_one_folder_bind_by_their_own_headers(spark, scratch):
+    _write(f"{scratch}/t/part-1.csv", "k,amt,fee\n1,100.5,0.5\n")
+    _write(f"{scratch}/t/part-2.csv", "fee,amt,other,k\n0.25,200.5,x,2\n")
+    schema = StructType([f for f in SCHEMA.fields if f.name != "ts"])
+    rows = read_csv(spark, f"{scratch}/t", schema).collect()
+    assert sorted((r.k, r.amt, r.fee) for r in rows) == [(1, 100.5, 0.5), (2, 200.5, 0.25)]
+    _write(f"{scratch}/t/part-3.csv", "k,fee\n3,1.0\n")
+    with pytest.raises(ValueError):
+        read_csv(spark, f"{scratch}/t", schema)
 
 
 def test_csv_positional_binding_follows_field_order(spark, scratch):

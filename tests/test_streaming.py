@@ -114,3 +114,14 @@ def test_fact_appends_across_a_restart_equal_the_batch_fact(spark, sf0001, scrat
         fact_append.run_fact_append(spark, folder, sources, model_root)
     stored = fact_append.read_fact(spark, model_root)
     assert same_multiset(stored, build_model(sources)["fact_sales"])
+
+
+def test_heavy_seller_estimates_never_fall_below_the_true_count(spark, scratch):
+    # More sellers than counters in every batch; the second batch cancels all counters.
+    batches = [["a"] * 5 + ["b"] * 4 + ["c"] * 4 + ["d"], ["a", "b", "b", "c", "c", "d"] + ["e"] * 6, ["b"] * 4 + ["f"] * 3 + ["g"], ["h", "i", "j"], ["b"]]
+    seen = []
+    for i, batch in enumerate(batches):
+        seen += batch
+        heavy_hitters.fold_counts(spark, spark.createDataFrame([(s,) for s in batch], "seller_id string"), i, scratch, 2)
+        for row in heavy_hitters.read_heavy_sellers(spark, scratch).collect():
+            assert seen.count(row["seller_id"]) <= row["est_lines"] <= seen.count(row["seller_id"]) + len(seen) / 3
