@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from starmart.functions.labels import MISSING_LABEL
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import sales_fact
+from starmart.sources.csv import load_csv_sources
 from starmart.sources.store import read_model, register_views, write_model
-from starmart.sources.tables import load_sources
+from starmart.sources.tables import SOURCE_SCHEMAS, load_sources
 from starmart.workspace import work_dir
 
 MODEL_TABLES = ("dim_geo", "dim_customer", "dim_product", "dim_seller", "dim_date", "fact_sales")
@@ -170,3 +171,35 @@ def stored_model_report(spark: SparkSession, model_root: str) -> DataFrame:
     """The flagship report answered from a stored model only (no rebuild from the sources)."""
     register_views(read_model(spark, model_root, MODEL_TABLES))
     return top_categories(spark, 2018, 10)
+
+
+def lines_with_attributes(model: dict[str, DataFrame]) -> DataFrame:
+    """Each row of the sales fact with what its keys point to; NULL zip where a customer has no geo key."""
+    customers = model["dim_customer"].join(model["dim_geo"].select("geo_key", "zip_prefix"), "geo_key", "left")
+    return (
+        model["fact_sales"]
+        .join(customers.select("customer_key", "customer_unique_id", "city", "state", "zip_prefix"), "customer_key", "left")
+        .join(model["dim_product"].select("product_key", "product_id", "category"), "product_key", "left")
+        .join(model["dim_seller"].select("seller_key", "seller_id"), "seller_key", "left")
+        .join(model["dim_date"].select("date_key", "calendar_date"), "date_key", "left")
+        .select(
+            "product_key", "customer_key", "seller_key", "date_key", "order_id", "price", "freight",
+            "customer_unique_id", "city", "state", "zip_prefix", "product_id", "category", "seller_id", "calendar_date",
+        )
+    )
+
+
+def star_model_from_csv(spark: SparkSession, csv_root: str, output_root: str | None = None) -> DataFrame:
+    """Build and store the model from ``<csv_root>/<table>/`` folders of CSV files; returns its sales lines.
+
+    The typed sources are stored as Parquet first, since the build reads them several times. The top
+    categories of 2018 are answered from the stored model and kept under ``<output_root>/reports``.
+    """
+    root = output_root or work_dir(spark, "star_model_from_csv")
+    typed = load_csv_sources(spark, {name: f"{csv_root.rstrip('/')}/{name}" for name in SOURCE_SCHEMAS}, multiline=True)
+    write_model(typed, f"{root}/sources")
+    write_model(build_model(read_model(spark, f"{root}/sources", list(typed))), root)
+    stored = read_model(spark, root, MODEL_TABLES)
+    register_views(stored)
+    top_categories(spark, 2018, 10).write.mode("overwrite").parquet(f"{root}/reports/top_categories_2018")
+    return lines_with_attributes(stored)

@@ -12,7 +12,8 @@ from starmart.functions.timestamps import parse_wallclock, wallclock_failure_kin
 from starmart.operators import quality as q
 from starmart.operators.dimensions import LAT_RANGE, LNG_RANGE
 from starmart.operators.facts import distinct_orders
-from starmart.sources.store import write_counted
+from starmart.plans.model import MODEL_TABLES
+from starmart.sources.store import read_model, write_counted
 from starmart.sources.tables import load_sources
 from starmart.workspace import work_dir
 
@@ -64,14 +65,37 @@ def quality_checks(sources: dict[str, DataFrame]) -> list[q.Check]:
     return checks
 
 
+def model_checks(model: dict[str, DataFrame]) -> list[q.Check]:
+    """Unique and filled keys of the star model, and references between its tables."""
+    keys = {f"dim_{x}": f"{x}_key" for x in ("geo", "customer", "product", "seller", "date")}
+    fact_keys = [key for name, key in keys.items() if name != "dim_geo"]
+    checks = [q.Check(t, "unique", (k,), q.duplicate_keys(model[t], [k])) for t, k in keys.items()]
+    filled = [*keys.items(), *(("fact_sales", k) for k in fact_keys)]
+    checks += [q.Check(t, "not_null", (k,), q.null_keys(model[t], [k])) for t, k in filled]
+    parents = {key: name for name, key in keys.items()}
+    references = [("fact_sales", k) for k in fact_keys] + [("dim_customer", "geo_key"), ("dim_seller", "geo_key")]
+    return checks + [q.Check(t, "referential", (k,), q.orphans(model[t], model[parents[k]], [k])) for t, k in references]
+
+
+def model_quality_checks(spark: SparkSession, model_root: str, side_output_root: str | None = None) -> DataFrame:
+    """Check the stored star model; each check's violating rows are kept as a side output."""
+    checks = model_checks(read_model(spark, model_root, MODEL_TABLES))
+    found = run_checks(spark, checks, side_output_root or work_dir(spark, "model_quality"))
+    return found.withColumnRenamed("column_names", "column_name")
+
+
 def run_quality_suite(spark: SparkSession, sources: dict[str, DataFrame], side_output_root: str) -> DataFrame:
+    """The checks of the raw sources, with side outputs under ``side_output_root``."""
+    return run_checks(spark, quality_checks(sources), side_output_root)
+
+
+def run_checks(spark: SparkSession, checks: list[q.Check], side_output_root: str) -> DataFrame:
     """Write each check's violating rows under ``side_output_root`` and summarize the counts.
 
     Each check's violations are counted while they are written, so each check's plan runs
     once; the checks are independent jobs and are submitted concurrently. The summary holds one
     small row per check.
     """
-    checks = quality_checks(sources)
 
     def run(check: q.Check) -> int:
         name = f"{check.table_name}__{check.check_name}__{check.column_names.replace(',', '_')}"
