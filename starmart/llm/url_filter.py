@@ -71,17 +71,17 @@ def log_ratios(windows: DataFrame) -> DataFrame:
         by_size.append(shorter.agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")))
     # Below single characters lies an even spread over all of them.
     even = F.lit(1.0 / max(1, by_size[-1].count()))
-    estimate = windows.sparkSession.range(1).select(F.lit("").alias("gram"), even.alias("p_allow"), even.alias("p_block"))
+    estimate = None
     for counts in reversed(by_size):
         context = F.expr("substring(gram, 1, length(gram) - 1)")
         contexts = counts.groupBy(context.alias("context")).agg(
             F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block")
         )
-        joined = (
-            counts.withColumns({"context": context, "shorter": F.expr("substring(gram, 2)")})
-            .join(contexts, "context")
-            .join(estimate.withColumnRenamed("gram", "shorter"), "shorter")
-        )
+        joined = counts.withColumns({"context": context, "shorter": F.expr("substring(gram, 2)")}).join(contexts, "context")
+        if estimate is None:
+            joined = joined.withColumns({"p_allow": even, "p_block": even})
+        else:
+            joined = joined.join(estimate.withColumnRenamed("gram", "shorter"), "shorter")
         smoothed = "(({0} + {1} * p_{0}) / (all_{0} + {1})) as p_{0}"
         estimate = stored(
             joined.selectExpr("gram", *[smoothed.format(x, SMOOTHING) for x in ("allow", "block")]), "url_model"
