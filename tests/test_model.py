@@ -30,15 +30,15 @@ def test_rebuild_writes_identical_rows_and_keys(spark, sf0001, scratch):
     import glob
 
     from starmart.sources.csv import same_multiset
-    from starmart.sources.store import REPLACED
+    from starmart.sources.store import RUNS
 
     root = f"{scratch}/model"
     first = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
     second = {r.table_name: r.row_count for r in model.star_schema_build(spark, sf0001, output_root=root).collect()}
     assert first == second and set(first) == set(model.MODEL_TABLES)
-    (previous,) = glob.glob(f"{root}/{REPLACED}/*")
+    one, other = glob.glob(f"{root}/{RUNS}/*")
     for name in model.MODEL_TABLES:
-        assert same_multiset(spark.read.parquet(f"{root}/{name}"), spark.read.parquet(f"{previous}/{name}"))
+        assert same_multiset(spark.read.parquet(f"{one}/{name}"), spark.read.parquet(f"{other}/{name}"))
 
 
 def test_reports_from_the_stored_model_equal_reports_from_sources(spark, sf0001, scratch):
