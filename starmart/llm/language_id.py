@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common import small_batches
+
 ORDER = 4  # characters in a run; four of 16 bits fill the packed key
 DISCOUNT = 0.75
 UNKNOWN = "und"
@@ -82,11 +84,12 @@ class LanguageModel:
 
     def entropies(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Cross-entropy per character of each text in each language, and how many characters it has."""
-        coded = [letters(t or "") for t in texts]
-        sizes = np.array([len(c) if (c != 32).any() else 0 for c in coded])
+        sizes = np.zeros(len(texts), int)
         out = np.zeros((len(texts), len(self.languages)))
-        for i, codes in enumerate(coded):
-            if sizes[i]:
+        for i, text in enumerate(texts):
+            codes = letters(text or "")
+            if (codes != 32).any():
+                sizes[i] = len(codes)
                 out[i] = -self.log_probabilities(runs(codes)).mean(axis=0, dtype=float)
         return out, sizes
 
@@ -137,7 +140,7 @@ def train(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in small_batches(batches, rows=100):
             for lang, texts in batch.groupby("lang")["text"]:
                 run, n = np.unique(np.concatenate([runs(letters(t)) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "run": run.view("int64"), "n": n})
