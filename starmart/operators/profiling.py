@@ -6,9 +6,8 @@ deviation and quartiles for numeric columns, or the least and greatest text for
 
 The table is unpivoted into one (column, value) stream and aggregated by column name, so a wide
 table costs one scan and one shuffle whatever its width. Distinct counts aggregate on
-(column, value) first, and exact quartiles keep one count per distinct value, not every row.
-Exact quartiles come from distributed ranking (``ranking.exact_percentiles``), never from one
-task holding a column's values. ``exact=False`` swaps in HyperLogLog++ distinct counts and
+(column, value) first, and exact quartiles come from running counts over the distinct values
+(``ranking.exact_percentiles``), never from one task holding a column's values. ``exact=False`` swaps in HyperLogLog++ distinct counts and
 quantile sketches, which keep bounded state per column and need no sort.
 """
 
@@ -145,11 +144,7 @@ def profile_tables(
         *aggregates,
     )
     if exact:
-        numeric = {(name, f.name) for name, df in tables.items() for f in df.schema.fields if isinstance(f.dataType, NUMERIC)}
-        widest = max((r.distinct_values for r in distinct_rows if (r.table_name, r.column_name) in numeric), default=0)
-        quartiles = exact_percentiles(
-            long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q", widest_known=widest
-        )
+        quartiles = exact_percentiles(long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q")
         stats = (
             stats.join(quartiles, keys, "left")
             .withColumn("q", F.array("q0", "q1", "q2"))

@@ -42,14 +42,40 @@ def equal_groups(df: DataFrame, order_by: Sequence[str | Column], groups: int, n
     return ranked.withColumn(name, group.cast("int")).drop(rank_col)
 
 
-# Distinct values per group up to which an exact percentile may keep one count per value in a
-# single task's memory; groups with more go through distributed ranking.
-IN_MEMORY_DISTINCT_VALUES = 1_000_000
+# Most rows that one task sums in order when values are ranked by running counts.
+WINDOW_ROWS = 10_000
+
+
+def _running_counts(counts: DataFrame) -> DataFrame:
+    """Add ``__upto``, the group's rows up to and with each value, and ``__total``, all its rows.
+
+    ``counts`` has ``__g, __v, __n`` and ``__key``, which numbers the rows by group and value. Keys are
+    cut into blocks and blocks into areas; sums start from the totals of what lies before, so that no
+    window holds a whole group of many values.
+    """
+    rows = counts.withColumn("__block", F.expr(f"__key div {WINDOW_ROWS}"))
+    blocks = rows.groupBy("__g", "__block").agg(F.sum("__n").alias("__held"))
+    blocks = blocks.withColumn("__area", F.expr(f"__block div {WINDOW_ROWS}"))
+    areas = blocks.groupBy("__g", "__area").agg(F.sum("__held").alias("__area_held"))
+
+    def upto(value: str, order: str, *keys: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    areas = areas.select(
+        "__g",
+        "__area",
+        (upto("__area_held", "__area", "__g") - F.col("__area_held")).alias("__area_start"),
+        F.sum("__area_held").over(Window.partitionBy("__g")).alias("__total"),
+    )
+    start = F.col("__area_start") + upto("__held", "__block", "__g", "__area") - F.col("__held")
+    blocks = blocks.join(areas, ["__g", "__area"]).select("__g", "__block", "__total", start.alias("__start"))
+    return rows.join(blocks, ["__g", "__block"]).withColumn(
+        "__upto", F.col("__start") + upto("__n", "__key", "__g", "__block")
+    )
 
 
 def exact_percentiles(
-    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p",
-    max_in_memory: int = IN_MEMORY_DISTINCT_VALUES, widest_known: int | None = None,
+    df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], prefix: str = "p"
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, linearly interpolated between order statistics.
 
@@ -58,57 +84,28 @@ def exact_percentiles(
     are absent. Columns: the group columns, then ``{prefix}0``, ``{prefix}1``, ... in ``probs``
     order.
 
-    The largest number of distinct values in any group is counted first (or taken from
-    ``widest_known`` when the caller has it). When it is at most
-    ``max_in_memory``, Spark's exact percentile runs - it keeps one count per distinct value, so
-    its memory is proven bounded. Otherwise every value gets its global rank in (group, value)
-    order from the distributed key generator; each group's first rank and count say which ranks
-    hold the needed order statistics, and one join of those few target ranks against the ranked
-    values fetches them. Either way a group holding a third of all rows needs no task to hold
-    its rows.
+    Equal values of a group are counted first, inside each task, so a value that most rows hold is
+    one row from then on. Running counts over the sorted values then tell which value holds a rank.
     """
-    group = list(group)
-    v = F.col(value)
-    values = df.select(*group, v.cast("double").alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    widest = widest_known
-    if widest is None:
-        widest = values.groupBy(*group).agg(F.count_distinct("__v").alias("__d")).agg(F.max("__d")).first()[0]
-    if widest is None or widest <= max_in_memory:
-        q = F.percentile("__v", [float(p) for p in probs])
-        return values.groupBy(*group).agg(q.alias("__q")).select(
-            *group, *[F.col("__q")[i].alias(f"{prefix}{i}") for i in range(len(probs))]
-        )
-    ranked = add_surrogate_key(values, "__rank", [*group, "__v"])
-    stats = ranked.groupBy(*group).agg(F.min("__rank").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    targets = stats.select(
-        *group,
-        F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("__i", "__p"),
-        "__first",
-        "__n",
-    ).withColumn("__h", F.col("__p") * (F.col("__n") - 1))
-    targets = targets.select(
-        *group,
-        "__i",
-        (F.col("__first") + F.floor("__h")).cast("bigint").alias("__lo"),
-        (F.col("__first") + F.least(F.floor("__h") + 1, F.col("__n") - 1)).cast("bigint").alias("__hi"),
-        (F.col("__h") - F.floor("__h")).alias("__frac"),
-    )
-    wanted = targets.select(F.explode(F.array("__lo", "__hi")).alias("__rank")).distinct()
-    groups = stats.count()
-    picked = ranked.select("__rank", "__v").join(
-        broadcast_if_small(wanted, rows=groups * 2 * len(probs)), "__rank"
-    )
-    lo = picked.select(F.col("__rank").alias("__lo"), F.col("__v").alias("__vlo"))
-    hi = picked.select(F.col("__rank").alias("__hi"), F.col("__v").alias("__vhi"))
-    interpolated = (
-        targets.join(lo, "__lo").join(hi, "__hi")
-        .select(*group, "__i", (F.col("__vlo") + F.col("__frac") * (F.col("__vhi") - F.col("__vlo"))).alias("__q"))
-    )
-    return (
-        interpolated.groupBy(*group)
-        .pivot("__i", list(range(len(probs))))
-        .agg(F.first("__q"))
-        .select(*group, *[F.col(str(i)).alias(f"{prefix}{i}") for i in range(len(probs))])
+    # A struct compares NULL group keys as equal in joins.
+    values = df.select(F.struct(*group).alias("__g"), F.col(value).cast("double").alias("__v"))
+    values = values.where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+    counts = values.groupBy("__g", "__v").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = _running_counts(add_surrogate_key(counts, "__key", ["__g", "__v"]))
+
+    last = F.col("__total") - 1
+    found = [F.min("__total").alias("__total")]
+    for i, p in enumerate(probs):
+        lo = F.floor(F.lit(float(p)) * last)
+        found.append(F.min(F.when(F.col("__upto") > lo, F.col("__v"))).alias(f"__lo{i}"))
+        found.append(F.min(F.when(F.col("__upto") > F.least(lo + 1, last), F.col("__v"))).alias(f"__hi{i}"))
+
+    def interpolated(i: int, p: float) -> Column:
+        lo, hi, h = F.col(f"__lo{i}"), F.col(f"__hi{i}"), F.lit(float(p)) * last
+        return F.when(lo == hi, lo).otherwise(lo + (h - F.floor(h)) * (hi - lo)).alias(f"{prefix}{i}")
+
+    return ranked.groupBy("__g").agg(*found).select(
+        *[F.col("__g")[name].alias(name) for name in group], *[interpolated(i, p) for i, p in enumerate(probs)]
     )
 
 

@@ -204,20 +204,24 @@ def test_category_label(spark, text, label):
     assert df.select(category_label(F.col("s"))).first()[0] == label
 
 
-@pytest.mark.parametrize("limit", [0, 1_000_000])
-def test_exact_percentiles_agree_on_both_paths(spark, limit):
-    from starmart.operators.ranking import exact_percentiles
+@pytest.mark.parametrize("window_rows", [3, 10_000])
+def test_exact_percentiles_equal_numpy(spark, monkeypatch, window_rows):
+    """Short windows make the running counts cross many blocks and areas."""
+    import numpy as np
+
+    from starmart.operators import ranking
 
+    monkeypatch.setattr(ranking, "WINDOW_ROWS", window_rows)
     rows = [("a", float(x)) for x in (5, 1, 3, 3, 9, 7)] + [("b", 2.0), ("b", None), ("b", float("nan"))]
-    rows += [("c", float(x % 13)) for x in range(200)]
+    rows += [("c", float(x % 13)) for x in range(200)] + [(None, x / 7) for x in range(50)]
+    rows += [("mostly one value", 4.0)] * 700 + [("mostly one value", x / 10) for x in range(300)]
+    rows += [("no values", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.p0, r.p1, r.p2) for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.9], max_in_memory=limit).collect()}
-    import numpy as np
-
-    for g in ("a", "b", "c"):
+    got = {r.g: (r.p0, r.p1, r.p2) for r in ranking.exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.9]).collect()}
+    assert set(got) == {"a", "b", "c", None, "mostly one value"}
+    for g in got:
         vals = [v for k, v in rows if k == g and v is not None and not math.isnan(v)]
-        expect = np.quantile(vals, [0.25, 0.5, 0.9])
-        assert np.allclose(got[g], expect)
+        assert np.allclose(got[g], np.quantile(vals, [0.25, 0.5, 0.9]))
 
 
 def test_exact_label_path_equals_python_title(spark):
