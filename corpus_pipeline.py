@@ -5,22 +5,19 @@ and read again from there, so that a stage that is lost or stopped can run anew
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
 from starmart.llm.exact_dedup import drop_exact_duplicates
 from starmart.llm.jaccard_join import drop_similar_documents
 from starmart.llm.jobs import SOURCE_WEIGHTS, held_out, table
-from starmart.llm.language_id import identify, train
+from starmart.llm.language_id import drop_unknown_languages, train
 from starmart.llm.mixing import mixed_documents
 from starmart.llm.packing import packed_documents
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Leave out documents without letters and those unlike every learned language."""
-    model = train(docs.where(~held_out()))
-    rejected = identify(docs, model).where(~F.col("accepted")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return drop_unknown_languages(docs, train(docs.where(~held_out())))
 
 
 def different_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

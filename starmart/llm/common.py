@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.workspace import work_dir
 
 # Words are runs of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# Rows that a Python worker is sent at a time. One longer row travels alone.
+BATCH_SIZE = "4m"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -25,6 +27,24 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Python workers get batches bounded by size, so that their memory does not depend on how long texts are."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def stored_map(rows: DataFrame, function: Callable, schema: str, job: str) -> DataFrame:
+    """``rows.mapInPandas(function, schema)`` in small batches, stored."""
+    with small_batches(rows.sparkSession):
+        return stored(rows.mapInPandas(function, schema), job)
+
+
 def running_start(rows: DataFrame, group: str, row_id: str, value: Column, name: str) -> DataFrame:
     """Lay each group's rows end to end and add where each one starts, as ``name``.
 
@@ -55,10 +75,3 @@ def running_start(rows: DataFrame, group: str, row_id: str, value: Column, name:
     )
     start = F.col("__slice_start") + before("__value", group, "__slice", order=["__place", row_id])
     return keyed.join(slices, [group, "__slice"]).select(*[F.col(f"`{c}`") for c in rows.columns], start.alias(name))
-
-
-def small_batches(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
-    """The same rows in frames of at most ``rows``, where results take more memory than the texts."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.iloc[at : at + rows]

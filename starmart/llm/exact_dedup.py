@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
@@ -76,11 +76,27 @@ def exact_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     index = build_index(docs, capacity).select("text_sha256", "keep_id", "group_size")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
     return docs.select("doc_id", digest).join(index, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each text, all its columns unchanged."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one row of each text, all its columns unchanged.
+
+    The row with the largest ``doc_id`` stays, one without an id only if none has one. Of rows that repeat
+    both text and ``doc_id`` any one stays.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    groups = exact_duplicates(docs).where("group_size > 1").groupBy("text_sha256", "doc_id", "kept")
+    repeated = stored(groups.agg(F.count("*").alias("rows")), "exact_dedup_repeated")
+
+    def same(other: str) -> Column:
+        return F.expr(f"__digest = {other}.text_sha256 and docs.doc_id <=> {other}.doc_id")
+
+    left = docs.withColumn("__digest", digest).alias("docs")
+    left = left.join(repeated.where("not kept").alias("gone"), same("gone"), "left_anti").alias("docs")
+    again = repeated.where("kept and rows > 1").alias("again")
+    if not again.isEmpty():
+        once = left.join(again, same("again"), "left_semi").dropDuplicates(["__digest"])
+        left = left.join(again, same("again"), "left_anti").unionAll(once)
+    return left.drop("__digest")

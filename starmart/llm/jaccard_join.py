@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import small_batches, stored
+from starmart.llm.common import small_batches, stored, stored_map
 from starmart.llm.components import components
 from starmart.operators.joins import broadcast_if_small
 
@@ -121,7 +121,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     limit = np.uint64(int(COUNTED_SHARE * 2**64))
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches):
+        for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 grams = shingles(text, words)
@@ -132,7 +132,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
             yield pd.DataFrame(rows, columns=["doc_id", "size", "sum", "mixed_sum", "head"])
 
     schema = "doc_id long, size long, sum long, mixed_sum long, head array<long>"
-    profiles = stored(docs.select("doc_id", "text").mapInPandas(profile, schema), "similar_profiles")
+    profiles = stored_map(docs.select("doc_id", "text"), profile, schema, "similar_profiles")
     same = ["size", "sum", "mixed_sum"]
     firsts = profiles.where("size > 0").groupBy(*same).agg(F.min("doc_id").alias("class_id"))
     members = stored(
@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     )
 
     def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches):
+        for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [signed(shingles(t, words)) for t in batch["text"]]})
 
     wanted = docs.select("doc_id", "text").join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
@@ -186,7 +186,8 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     links = dealt.select("task", "doc_id", "grams", "short").groupBy("task").applyInPandas(search, "a long, b long")
-    joined = components(links).withColumnRenamed("node", "class_id")
+    with small_batches(docs.sparkSession):
+        joined = components(links).withColumnRenamed("node", "class_id")
     component = F.coalesce("component", "class_id", "doc_id").alias("component_id")
     return members.join(joined, "class_id", "left").select("doc_id", F.col("size").alias("n_shingles"), component)
 

@@ -17,10 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import small_batches
+from starmart.llm.common import stored_map
 
 ORDER = 4  # characters in a run; four of 16 bits fill the packed key
 DISCOUNT = 0.75
+PART = 1 << 15  # characters of a text that are looked up at a time
 UNKNOWN = "und"
 _BITS = np.uint64(16)
 
@@ -89,8 +90,10 @@ class LanguageModel:
         for i, text in enumerate(texts):
             codes = letters(text or "")
             if (codes != 32).any():
-                sizes[i] = len(codes)
-                out[i] = -self.log_probabilities(runs(codes)).mean(axis=0, dtype=float)
+                sizes[i], packed = len(codes), runs(codes)
+                for at in range(0, len(packed), PART):
+                    out[i] -= self.log_probabilities(packed[at : at + PART]).sum(axis=0, dtype=float)
+                out[i] /= len(codes)
         return out, sizes
 
 
@@ -134,18 +137,19 @@ def train(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 1_000_000 * per_language // n)])
+    places = 10**15
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(places))
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, places * min(per_language, n) // n)])
     chosen = usable.where(place < share[F.col("lang")])
     apart = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5)) == 0
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in small_batches(batches, rows=100):
+        for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
                 run, n = np.unique(np.concatenate([runs(letters(t)) for t in texts]), return_counts=True)
                 yield pd.DataFrame({"lang": lang, "run": run.view("int64"), "n": n})
 
-    counted = chosen.where(~apart).mapInPandas(count, "lang string, run long, n long")
+    counted = stored_map(chosen.where(~apart), count, "lang string, run long, n long", "language_runs")
     rows = counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).collect()
     if not rows:
         return None
@@ -156,7 +160,8 @@ def train(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None
             entropy, size = model.entropies(list(batch["text"]))
             yield pd.DataFrame({"lang": batch["lang"], "entropy": list(entropy), "size": size})
 
-    checked = chosen.where(apart).mapInPandas(measure, "lang string, entropy array<double>, size long")
+    schema = "lang string, entropy array<double>, size long"
+    checked = stored_map(chosen.where(apart), measure, schema, "language_calibration")
     known = [r for r in checked.where("size > 0").collect() if r["lang"] in model.languages]
     if known:
         entropy = np.array([r["entropy"] for r in known])
@@ -197,4 +202,15 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
             yield out
 
     schema = "doc_id long, lang_pred string, score double, accepted boolean"
-    return docs.select("doc_id", "text").mapInPandas(predict, schema)
+    return stored_map(docs.select("doc_id", "text"), predict, schema, "languages")
+
+
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``docs`` without the texts that ``identify`` does not accept, all columns unchanged.
+
+    Each row is judged by its own text, also where rows repeat a ``doc_id`` or have none.
+    """
+    row = F.xxhash64("doc_id", "text")
+    rejected = identify(docs.select(row.alias("doc_id"), "text"), model).where("not accepted")
+    kept = docs.withColumn("__row", row).join(rejected.select(F.col("doc_id").alias("__row")), "__row", "left_anti")
+    return kept.drop("__row")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import running_start, small_batches, stored
+from starmart.llm.common import running_start, stored_map
 
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -55,7 +55,7 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoding = load_tokenizer(ranks.value)
-        for batch in small_batches(batches):
+        for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
@@ -69,7 +69,7 @@ def tokenized_pieces(
             yield pd.DataFrame(rows, columns=names)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return stored_map(docs.select("doc_id", "text"), cut, schema, "packing_pieces")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -134,5 +134,4 @@ def packed_documents(
 ) -> DataFrame:
     """Tokenize ``docs`` and pack the pieces; ``tokenizer`` defaults to the one in $TOKENIZER_DIR."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = stored(tokenized_pieces(docs, tokenizer, capacity, end_id, with_ids), "packing_pieces")
-    return pack(pieces, capacity)
+    return pack(tokenized_pieces(docs, tokenizer, capacity, end_id, with_ids), capacity)

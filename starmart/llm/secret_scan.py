@@ -23,6 +23,8 @@ from urllib.parse import unquote_to_bytes
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from starmart.llm.common import stored_map
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -192,4 +194,4 @@ def secret_spans(docs: DataFrame) -> DataFrame:
             )
 
     span = "array<struct<kind: string, start: long, end: long>>"
-    return docs.select("doc_id", "text").mapInPandas(search, f"doc_id long, base {span}, spans {span}")
+    return stored_map(docs.select("doc_id", "text"), search, f"doc_id long, base {span}, spans {span}", "secret_spans")

@@ -75,6 +75,14 @@ def test_similar_documents_equal_brute_force(request, name):
     assert {tuple(r) for r in found.collect()} == _brute_components(_texts(docs), 4, 85)
 
 
+def test_one_row_of_each_text_stays(spark):
+    rows = [(1, "a", 1), (5, "a", 2), (5, "a", 3), (5, "b", 4), (9, "b", 5), (None, "b", 6), (None, "c", 7), (None, "c", 8), (2, "", 9), (3, None, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept long")
+    kept = drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["text"] or "", r["doc_id"]) for r in kept.collect()) == [("", 3), ("a", 5), ("b", 9), ("c", None)]
+
+
 def test_large_group_of_near_copies_is_dealt_out_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK", 20)
     draw = random.Random(1)
