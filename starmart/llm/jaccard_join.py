@@ -10,9 +10,11 @@ In Spark this takes these steps.
 
 1. Each document becomes a sorted set of hashed n-grams. Documents with equal sets form a class, and
    only one of each class goes on.
-2. How many classes hold an n-gram is counted, for the n-grams with the smallest hashes: a share of
-   each set that is large enough to hold its short lists. The order "counted ones by frequency, then the
-   others by hash" is the same for all documents, which is all that exactness needs.
+2. How many classes hold an n-gram is counted, at first for the n-grams with the smallest hashes: a share
+   of each set that is large enough to hold its short lists. The order "counted ones by frequency, then
+   the others by hash" is the same for all documents, which is all that exactness needs. A class whose
+   short lists hold no other class has no partner. The n-grams of those that are left are then all
+   counted anew, which leaves fewer classes with shorter lists.
 3. Classes connected through short lists form groups, and the search runs within groups. Small groups
    share a task. A large one is dealt out in blocks and every two blocks meet in a task, so that no task
    holds a whole group. A task skips pairs that its links connect already, so it returns fewer links
@@ -108,6 +110,25 @@ def _links(ids: np.ndarray, sets: list[np.ndarray], short: list[np.ndarray], per
     return links
 
 
+def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, short``: the n-grams whose lists each set has to search, for sets that may have a partner.
+
+    ``sets`` has ``doc_id, size, grams``; ``grams`` may be a part of the set, if it is long enough for the
+    short lists and chosen alike for all sets. N-grams that only one set has come first in the order and
+    need no search, so a set with enough of them is left out.
+    """
+    entries = sets.select("doc_id", F.explode("grams").alias("gram"))
+    counts = entries.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
+    shared = entries.join(counts, "gram").groupBy("doc_id").agg(
+        F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("shared")
+    )
+    searched = f"cast(size - ceil({percent} * size / 100) + 1 - (length - size(shared)) as int)"
+    short = shared.join(sets.select("doc_id", "size", F.size("grams").alias("length")), "doc_id")
+    return short.withColumn("n", F.expr(searched)).where("n > 0").select(
+        "doc_id", F.expr("transform(slice(shared, 1, n), s -> s.gram)").alias("short")
+    )
+
+
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -140,20 +161,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     )
 
     classes = members.where("doc_id = class_id").select("doc_id")
-    heads = profiles.join(broadcast_if_small(classes), "doc_id", "left_semi").select("doc_id", "size", "head")
-    entries = heads.select("doc_id", F.explode("head").alias("gram"))
-    counts = entries.groupBy("gram").agg(F.count("*").alias("times")).where("times > 1")
-    shared = entries.join(counts, "gram").groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("times", "gram"))).alias("shared")
-    )
-    # Of the short lists, those with one document need no search.
-    searched = f"size - ceil({percent} * size / 100) + 1 - (length - size(shared))"
-    short = shared.join(heads.select("doc_id", "size", F.size("head").alias("length")), "doc_id")
-    short = stored(
-        short.withColumn("n", F.expr(f"cast({searched} as int)")).where("n > 0")
-        .select("doc_id", F.expr("transform(slice(shared, 1, n), s -> s.gram)").alias("short")),
-        "similar_short_lists",
-    )
+    heads = profiles.join(broadcast_if_small(classes), "doc_id", "left_semi").select("doc_id", "size", F.col("head").alias("grams"))
+    partnered = stored(_short_lists(heads, percent).select("doc_id").distinct(), "similar_partnered")
+
+    def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            grams = [signed(shingles(t, words)) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": [len(g) for g in grams], "grams": grams})
+
+    wanted = docs.select("doc_id", "text").join(broadcast_if_small(partnered), "doc_id", "left_semi")
+    sets = stored_map(wanted, whole_sets, "doc_id long, size long, grams array<long>", "similar_sets")
+    short = stored(_short_lists(sets, percent), "similar_short_lists")
 
     in_lists = short.select("doc_id", F.explode("short").alias("gram"))
     first = in_lists.groupBy("gram").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -166,18 +184,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
         "similar_groups",
     )
 
-    def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "grams": [signed(shingles(t, words)) for t in batch["text"]]})
-
-    wanted = docs.select("doc_id", "text").join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
-    sets = wanted.mapInPandas(whole_sets, "doc_id long, grams array<long>")
     blocks, own = F.ceil(F.col("n") / BLOCK), F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK))
     pairs = F.transform(
         F.sequence(F.lit(0), blocks - 1), lambda other: F.concat_ws(":", "component", F.least(own, other), F.greatest(own, other))
     )
     alone = F.array(F.pmod(F.xxhash64("component"), F.lit(tasks)).cast("string"))
-    dealt = placed.join(sets, "doc_id").withColumn("task", F.explode(F.when(blocks > 1, pairs).otherwise(alone)))
+    dealt = placed.join(sets.select("doc_id", "grams"), "doc_id").withColumn("task", F.explode(F.when(blocks > 1, pairs).otherwise(alone)))
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("doc_id")
