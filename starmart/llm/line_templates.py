@@ -5,7 +5,8 @@ first tokens, tokens with digits counting as variable. A leaf holds lines of one
 any number of templates. Its different lines are taken in the order of their hashes: each joins the first
 template whose starting line it agrees with at enough positions, or starts a template of its own.
 
-A template that is found in more than one document
+Lines made mostly of variable fields, such as rows of numbers, say too little for a
+template. They recur only as exact copies. A template or such a line that is found in more than one document
 stays in the document with the smallest id and is dropped from the others.
 
 Only hashes of lines and tokens are shuffled, and equal lines are counted once within each task first, so a
@@ -26,19 +27,25 @@ from starmart.operators.joins import broadcast_if_small
 LEADING = 4  # tokens that lead to a leaf
 AGREEMENT = 70  # percent of its positions that a line must have in common with a template's first line
 LEAST_TOKENS = 3  # shorter lines recur by chance and always stay
+LEAST_WORDS = 2  # lines with fewer words are compared as they are, and those with words at less than half of their positions
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+WORDS = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*+"
 FIRST = 100  # lines of a leaf, about, that are placed before all others
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line`` (its number), ``tokens`` with variable ones masked, ``leaf`` and ``own``, the line's hash."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    content = F.trim("content")
+    lines = lines.withColumn("content", F.trim("content")).withColumn("digits", F.col("content").rlike("[0-9]"))
     # Most lines have no digit and need no replacement.
-    masked = F.when(F.col("content").rlike("[0-9]"), F.regexp_replace(content, VARIABLE, "<*>")).otherwise(content)
-    lines = lines.select("doc_id", "line", F.split(masked, r"\s+").alias("tokens")).where(F.size("tokens") >= LEAST_TOKENS)
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING))
-    return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), F.xxhash64("tokens").alias("own"))
+    masked = F.when(F.col("digits"), F.regexp_replace("content", VARIABLE, "<*>")).otherwise(F.col("content"))
+    lines = lines.withColumn("masked", masked).withColumn("tokens", F.split("masked", r"\s+"))
+    size = F.size("tokens")
+    words = F.when(F.col("digits"), F.regexp_count("masked", F.lit(WORDS))).otherwise(size)
+    telling = (words >= LEAST_WORDS) & (2 * words >= size)
+    leaf = F.when(telling, F.xxhash64(size, F.slice("tokens", 1, LEADING))).otherwise(F.xxhash64("content"))
+    own = F.when(telling, F.xxhash64("tokens")).otherwise(F.xxhash64(F.lit(1), "content"))
+    return lines.where(size >= LEAST_TOKENS).select("doc_id", "line", "tokens", leaf.alias("leaf"), own.alias("own"))
 
 
 def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
