@@ -3,9 +3,10 @@
 Lines are sorted into a tree of fixed depth, as log parsers do: by their number of tokens, then by their
 first tokens, tokens with digits counting as variable. A leaf holds lines of one length and beginning, and
 any number of templates. Its different lines are taken in the order of their hashes: each joins the first
-template whose starting line it agrees with at enough positions, or starts a template of its own.
+template whose starting line it agrees with at enough positions, or starts a template of its own. Characters
+of scripts written without spaces are tokens of their own.
 
-Lines made mostly of variable fields, such as rows of numbers, say too little for a
+Short lines and lines made mostly of variable fields, such as rows of numbers, say too little for a
 template. They recur only as exact copies. A template or such a line that is found in more than one document
 stays in the document with the smallest id and is dropped from the others.
 
@@ -26,26 +27,31 @@ from starmart.operators.joins import broadcast_if_small
 
 LEADING = 4  # tokens that lead to a leaf
 AGREEMENT = 70  # percent of its positions that a line must have in common with a template's first line
-LEAST_TOKENS = 3  # shorter lines recur by chance and always stay
-LEAST_WORDS = 2  # lines with fewer words are compared as they are, and those with words at less than half of their positions
+LEAST_TOKENS = 3  # shorter lines are compared as they are
+LEAST_WORDS = 2  # so are lines with fewer words, and those with words at less than half of their positions
 VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 WORDS = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*+"
+SPACELESS = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}])"
 FIRST = 100  # lines of a leaf, about, that are placed before all others
+FILLED = r"[^\s\u00A0\u3000\uFEFF]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, line`` (its number), ``tokens`` with variable ones masked, ``leaf`` and ``own``, the line's hash."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.withColumn("content", F.trim("content")).withColumn("digits", F.col("content").rlike("[0-9]"))
-    # Most lines have no digit and need no replacement.
-    masked = F.when(F.col("digits"), F.regexp_replace("content", VARIABLE, "<*>")).otherwise(F.col("content"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\r?\n")).alias("line", "content"))
+    lines = lines.where(F.col("content").rlike(FILLED)).withColumn("content", F.trim("content"))
+    # Most lines have neither such characters nor digits and need no replacement.
+    beyond_ascii = F.octet_length("content") > F.length("content")
+    spaced = F.when(beyond_ascii, F.regexp_replace("content", SPACELESS, " $1 ")).otherwise(F.col("content"))
+    lines = lines.withColumn("spaced", F.trim(spaced)).withColumn("digits", F.col("content").rlike("[0-9]"))
+    masked = F.when(F.col("digits"), F.regexp_replace("spaced", VARIABLE, "<*>")).otherwise(F.col("spaced"))
     lines = lines.withColumn("masked", masked).withColumn("tokens", F.split("masked", r"\s+"))
     size = F.size("tokens")
     words = F.when(F.col("digits"), F.regexp_count("masked", F.lit(WORDS))).otherwise(size)
-    telling = (words >= LEAST_WORDS) & (2 * words >= size)
+    telling = (size >= LEAST_TOKENS) & (words >= LEAST_WORDS) & (2 * words >= size)
     leaf = F.when(telling, F.xxhash64(size, F.slice("tokens", 1, LEADING))).otherwise(F.xxhash64("content"))
     own = F.when(telling, F.xxhash64("tokens")).otherwise(F.xxhash64(F.lit(1), "content"))
-    return lines.where(size >= LEAST_TOKENS).select("doc_id", "line", "tokens", leaf.alias("leaf"), own.alias("own"))
+    return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), own.alias("own"))
 
 
 def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,8 +144,8 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the remaining ``text``, and ``n_lines`` and ``n_dropped`` beside it.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns stay as they are. A null text stays null and has
-    no lines. A line that repeats within one document only is kept, and so are lines
-    under ``LEAST_TOKENS`` tokens. Rows that repeat a ``doc_id`` count as one document. Reruns drop the same lines.
+    no lines. A line that repeats within one document only is kept, and so are blank
+    lines. Rows that repeat a ``doc_id`` count as one document. Reruns drop the same lines.
     """
     found = docs.join(recurring_lines(docs).withColumnRenamed("dropped", "__dropped"), "doc_id", "left")
     dropped = F.coalesce("__dropped", F.array().cast("array<int>"))
