@@ -12,6 +12,7 @@ unquoted empty field read as NULL and a quoted empty field as the empty string.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,7 +30,7 @@ _UNQUOTED_EMPTY = "\u0000"
 
 
 BAD_CELLS = "__bad_cells"
-HEADER_BYTES = 65_536  # a header line is looked for in so much of a file
+HEADERS_AT_ONCE = 8
 
 
 @dataclass
@@ -82,24 +83,19 @@ def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> Ty
 def load_by_header(spark: SparkSession, path: str, schema: StructType, table: str, multiline: bool = False) -> DataFrame:
     """Text columns of ``schema`` from all files at ``path``, each file bound by its own header.
 
-    Files that share a header are read together. The headers are the first lines of the files, of which
-    only these reach the driver.
+    Files that share a header are read together. Only the first line of each file is read to find its header,
+    so files may be of any size.
     """
     files = csv_reader(spark, multiline).load(path).inputFiles()
     if len(files) < 2:
         return csv_reader(spark, multiline).load(path)
     names = [f.name for f in schema.fields]
-
-    def first_lines(batches):
-        for batch in batches:
-            batch["header"] = [bytes(head).split(b"\n", 1)[0].decode("utf-8-sig") for head in batch["header"]]
-            yield batch
-
-    start = spark.read.format("binaryFile").load(files).select("path", F.substring("content", 1, HEADER_BYTES).alias("header"))
-    headers: dict[str, list[str]] = {}
-    for row in start.mapInPandas(first_lines, "path string, header string").collect():
-        if row["header"].strip():
-            headers.setdefault(row["header"].rstrip("\r"), []).append(row["path"])
+    headers: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        found = pool.map(lambda file: tuple(csv_reader(spark, multiline).load(file).columns), files)
+        for file, header in zip(files, found):
+            if header:
+                headers.setdefault(header, []).append(file)
     parts = [csv_reader(spark, multiline).load(paths) for _, paths in sorted(headers.items())]
     for part in parts:
         _require_columns(part, schema, table)

@@ -120,6 +120,19 @@ def test_csv_files_of_one_folder_bind_by_their_own_headers(spark, scratch):
         read_csv(spark, f"{scratch}/t", schema)
 
 
+def test_csv_headers_are_found_without_loading_whole_files(spark, scratch):
+    _write(f"{scratch}/t/part-1.csv", "k,amt,fee\n1,100.5,0.5\n")
+    _write(f"{scratch}/t/part-2.csv", "fee,amt,k\n0.25,200.5,2\n")
+    _write(f"{scratch}/t/part-3.csv", "")
+    schema = StructType([f for f in SCHEMA.fields if f.name != "ts"])
+    limit = "spark.sql.sources.binaryFile.maxLength"  # for files that are loaded as one value
+    spark.conf.set(limit, 10)
+    try:
+        assert read_csv(spark, f"{scratch}/t", schema).count() == 2
+    finally:
+        spark.conf.unset(limit)
+
+
 def test_csv_positional_binding_follows_field_order(spark, scratch):
     _write(f"{scratch}/t/part.csv", "k,ts,amt,fee\n01037,2020-02-03 10:00:00,5.5,1.5\n")
     rows = read_csv(spark, f"{scratch}/t", SCHEMA, bind="position").collect()
