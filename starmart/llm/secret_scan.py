@@ -5,6 +5,9 @@ URL-encoded, escaped as Unicode, in base64 or compressed is unwrapped into furth
 none is left. A layer remembers where each of its characters stands in the text, so that a finding
 inside it is reported as the span of the text that hides it. A layer that was seen before at the same
 place, as in archives that contain themselves, is not unwrapped again.
+
+Base64 may be wrapped over several lines. Such lines are read together, and also one by one, as adjacent
+lines may be tokens of their own.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
+WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)+={0,2}")
+WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # An unpacked layer may grow to this size. A larger one is reported as a span of kind ``oversized``.
 LAYER_BYTES = 64_000_000
 
@@ -132,12 +137,30 @@ def _decoded_token(token: str) -> bytes | None:
         return None
 
 
-def _readable(data: bytes) -> str | None:
+def _wrapped(layer: str) -> Iterator[list[tuple[int, int]]]:
+    """The places of lines that may be one base64 text: equally long ones, the first and last perhaps shorter."""
+    for match in WRAPPED.finditer(layer):
+        lines = [m.span() for m in WRAPPED_LINE.finditer(layer, *match.span())]
+        length = [end - start for start, end in lines]
+        first = 0
+        while first + 1 < len(lines):
+            last = first + 1
+            while last + 1 < len(lines) and length[last + 1] <= length[last] == length[first + 1]:
+                last += 1
+            yield lines[first : last + 1]
+            first = last + (length[last] < length[first + 1] or last + 1 == len(lines))
+
+
+def _decoded(data: bytes, encoding: str) -> list[str]:
     try:
-        text = data.decode("utf-8")
+        return [data.decode(encoding)]
     except UnicodeDecodeError:
-        return None
-    return text if all(c.isprintable() or c in "\t\n\r" for c in text[:1000]) else None
+        return []
+
+
+def _wide(data: bytes) -> list[str]:
+    """``data`` read as UTF-16, where credentials, being ASCII, have a NUL in each character."""
+    return _decoded(data, "utf-16-le") + _decoded(data, "utf-16-be") if b"\0" in data else []
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -148,6 +171,27 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     found = set(base)
     work = [(text, Places([0], [(0, len(text), True)]))]
     seen = set()
+
+    def unwrap(token: str, span: tuple[int, int]) -> bool:
+        """Search what ``token`` encodes in base64. False if that is neither UTF-8 nor compressed."""
+        data, unpacked = _decoded_token(token), False
+        while data is not None and (state := (span, hashlib.sha256(data).digest())) not in seen:
+            seen.add(state)
+            plain, inner = _decoded(data, "utf-8"), None
+            if not plain:
+                try:
+                    inner = _unpacked(data)
+                except OverflowError:
+                    found.add(("oversized", *span))
+                    return True
+            if inner is None:
+                for inside in plain + _wide(data):
+                    found.update((kind, *span) for kind, _, _ in scan(inside))
+                    work.append((inside, Places([0], [(*span, False)])))
+                return bool(plain) or unpacked
+            data, unpacked = inner, True
+        return data is not None
+
     while work:
         layer, places = work.pop()
         for pattern, decode, mark in (
@@ -161,17 +205,11 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
                     found.update((kind, *inner[1].span(a, b)) for kind, a, b in scan(inner[0]))
                     work.append(inner)
         for match in BASE64.finditer(layer):
-            data, span = _decoded_token(match[0]), places.span(*match.span())
-            while data is not None and (state := (span, hashlib.sha256(data).digest())) not in seen:
-                seen.add(state)
-                if (inside := _readable(data)) is not None:
-                    found.update((kind, *span) for kind, _, _ in scan(inside))
-                    work.append((inside, Places([0], [(*span, False)])))
-                    break
-                try:
-                    data = _unpacked(data)
-                except OverflowError:
-                    found.add(("oversized", *span))
+            unwrap(match[0], places.span(*match.span()))
+        for lines in _wrapped(layer):
+            # The line before or after may be ordinary text.
+            for part in (lines, lines[:-1], lines[1:], lines[1:-1]):
+                if len(part) > 1 and unwrap("".join(layer[a:b] for a, b in part), places.span(part[0][0], part[-1][1])):
                     break
     return sorted(base, key=key), sorted(found, key=key)
 
