@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.exact_dedup import exact_duplicates
+from starmart.llm.fill_in_middle import fill_in_middle, restored
 from starmart.llm.jaccard_join import similar_documents
 from starmart.llm.language_id import identify, train
 from starmart.llm.line_templates import drop_recurring_lines
@@ -17,6 +18,7 @@ from starmart.llm.mixing import mix
 from starmart.llm.packing import packed_documents
 from starmart.llm.personal_data import KINDS as PERSONAL_KINDS
 from starmart.llm.personal_data import personal_spans
+from starmart.llm.resampling import resample
 from starmart.llm.secret_scan import KINDS as SECRET_KINDS
 from starmart.llm.secret_scan import secret_spans
 from starmart.llm.url_filter import filter_urls
@@ -103,3 +105,18 @@ def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     return top_k(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_to_fill_in(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's form with its middle moved to the end: cuts, and digests of the new and the restored text."""
+    found = fill_in_middle(table(spark, source_dir, "documents"))
+    back = restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weights, scores and ranks of a draw that prefers documents resembling the texts of ``benchmark``."""
+    return resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
