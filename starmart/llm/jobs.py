@@ -18,6 +18,7 @@ from starmart.llm.mixing import mix
 from starmart.llm.packing import packed_documents
 from starmart.llm.personal_data import KINDS as PERSONAL_KINDS
 from starmart.llm.personal_data import personal_spans
+from starmart.llm.repeated_passages import drop_repeated_passages
 from starmart.llm.resampling import resample
 from starmart.llm.secret_scan import KINDS as SECRET_KINDS
 from starmart.llm.secret_scan import secret_spans
@@ -120,3 +121,9 @@ def documents_to_fill_in(spark: SparkSession, source_dir: str) -> DataFrame:
 def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weights, scores and ranks of a draw that prefers documents resembling the texts of ``benchmark``."""
     return resample(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes or more that an earlier one has."""
+    found = drop_repeated_passages(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
