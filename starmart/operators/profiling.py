@@ -194,6 +194,26 @@ def read_profile(spark: SparkSession, path: str) -> DataFrame:
 DRIFT_TOLERANCES = {"row_count": 0.5, "null_rate": 0.01, "mean": 0.1}
 
 
+def drifted(tolerances: dict[str, float] | None = None) -> Column:
+    """Whether ``current`` is too far from ``baseline``, by the kind of ``metric``.
+
+    Relative changes compare against the baseline value; a change from 0 counts as unbounded. A metric without a
+    value on just one side, like the mean of an all-NULL column, has drifted.
+    """
+    tol = {**DRIFT_TOLERANCES, **(tolerances or {})}
+    base, cur, metric = F.col("baseline"), F.col("current"), F.col("metric")
+
+    def relative(limit: float) -> Column:
+        return F.when(base == 0, cur != 0).otherwise(F.abs(cur - base) / F.abs(base) > limit)
+
+    flagged = (
+        F.when(metric == "row_count", relative(tol["row_count"]))
+        .when(metric == "null_rate", F.abs(cur - base) > tol["null_rate"])
+        .otherwise(relative(tol["mean"]))
+    )
+    return F.coalesce(flagged, base.isNull() != cur.isNull())
+
+
 def drift(baseline: DataFrame, current: DataFrame, numeric_columns: list[str], tolerances: dict[str, float] | None = None) -> DataFrame:
     """Compare two profiles of the same table and flag drifted metrics.
 
@@ -202,7 +222,6 @@ def drift(baseline: DataFrame, current: DataFrame, numeric_columns: list[str], t
     the baseline value; a change from 0 counts as unbounded. A column present in only one
     profile gives a single flagged 'presence' row.
     """
-    tol = {**DRIFT_TOLERANCES, **(tolerances or {})}
 
     def metric_rows(p: DataFrame) -> DataFrame:
         rows = F.col("rows").cast("double")
@@ -217,20 +236,7 @@ def drift(baseline: DataFrame, current: DataFrame, numeric_columns: list[str], t
 
     b = metric_rows(baseline).withColumnRenamed("value", "baseline")
     c = metric_rows(current).withColumnRenamed("value", "current")
-    joined = b.join(c, ["column_name", "metric"], "full_outer")
-
-    def relative(limit: float) -> Column:
-        base, cur = F.col("baseline"), F.col("current")
-        return F.when(base == 0, cur != 0).otherwise(F.abs(cur - base) / F.abs(base) > limit)
-
-    flagged = (
-        F.when(F.col("metric") == "row_count", relative(tol["row_count"]))
-        .when(F.col("metric") == "null_rate", F.abs(F.col("current") - F.col("baseline")) > tol["null_rate"])
-        .otherwise(relative(tol["mean"]))
-    )
-    # A metric without a value in just one slice, like the mean of an all-NULL column, has drifted.
-    appeared = F.col("baseline").isNull() != F.col("current").isNull()
-    both = joined.withColumn("flagged", F.coalesce(flagged, appeared))
+    both = b.join(c, ["column_name", "metric"], "full_outer").withColumn("flagged", drifted(tolerances))
     b_cols = baseline.select("column_name").distinct()
     c_cols = current.select("column_name").distinct()
     only_b = b_cols.join(c_cols, "column_name", "left_anti").select(

@@ -15,6 +15,7 @@ from starmart.operators.profiling import (
     read_profile,
     write_profile,
 )
+from starmart.operators.slice_profiles import add_profiles, drift_history, merged_profiles
 from starmart.sources.tables import SOURCE_TABLES, load_sources
 from starmart.workspace import work_dir
 
@@ -56,3 +57,28 @@ def profile_table_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     s = load_sources(spark, source_dir, ["order_items", "purchase_orders"])
     out = profile_tables({"order_items": s["order_items"], "purchase_orders": s["purchase_orders"]}, exact=False)
     return out.select(*APPROX_PROFILE_COLUMNS)
+
+
+def monthly_slices(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Order rows and order lines with the ``year_month`` of purchase; rows without a purchase time are left out."""
+    s = load_sources(spark, source_dir, ["order_items", "purchase_orders"])
+    month = F.date_format("purchase_ts", "yyyy-MM").alias("year_month")
+    months = parsed_orders(s["purchase_orders"]).select("order_id", month)
+    return {name: s[name].join(months, "order_id").select(*s[name].columns, "year_month") for name in s}
+
+
+def profile_history_drift(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Profile each month's orders and lines, store the profiles, and flag drift against the month stored before.
+
+    With an ``output_root`` of earlier runs only new months are profiled; the comparison reads the stored files.
+    """
+    root = output_root or work_dir(spark, "monthly_profiles")
+    found = drift_history(add_profiles(spark, root, monthly_slices(spark, source_dir), "year_month"))
+    return found.withColumnRenamed("slice", "year_month")
+
+
+def profile_from_months(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Profiles of the order lines of each year and of all time, from stored profiles of the months alone."""
+    root = output_root or work_dir(spark, "monthly_line_profiles")
+    months = add_profiles(spark, root, {"order_items": monthly_slices(spark, source_dir)["order_items"]}, "year_month")
+    return merged_profiles(months, F.array(F.substring("slice", 1, 4), F.lit("all"))).drop("table_name")

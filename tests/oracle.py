@@ -9,7 +9,7 @@ import duckdb
 
 SOURCE_NAMES = (
     "purchase_orders", "order_items", "customers", "sellers", "products",
-    "category_translation", "geolocation",
+    "category_translation", "geolocation", "order_tracking",
 )
 
 
