@@ -28,8 +28,9 @@ _BITS = np.uint64(16)
 
 def letters(text: str) -> np.ndarray:
     """The text's letters in lower case as numbers, every run of other characters as one space."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4") & 0xFFFF
-    codes = np.where(_is_letter()[codes], codes, 32)
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
+    short = np.where(codes > 0xFFFF, codes & 0x7FFF | 0x8000, codes)  # rare scripts may share numbers with others
+    codes = np.where(_is_letter()[codes], short, 32)
     keep = codes != 32
     keep[1:] |= codes[:-1] != 32
     return codes[keep].astype(np.uint64)
@@ -40,7 +41,7 @@ _LETTER: list[np.ndarray] = []
 
 def _is_letter() -> np.ndarray:
     if not _LETTER:
-        _LETTER.append(np.array([chr(c).isalpha() for c in range(0x10000)]))
+        _LETTER.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
     return _LETTER[0]
 
 

@@ -37,7 +37,10 @@ FILLED = r"[^\s\u00A0\u3000\uFEFF]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line`` (its number), ``tokens`` with variable ones masked, ``leaf`` and ``own``, the line's hash."""
+    """``doc_id, line`` (its number), ``masked``, its text without variable tokens, ``leaf`` and ``own``, the line's hash.
+
+    Lines that say too little for a template have no ``masked`` text.
+    """
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\r?\n")).alias("line", "content"))
     lines = lines.where(F.col("content").rlike(FILLED)).withColumn("content", F.trim("content"))
     # Most lines have neither such characters nor digits and need no replacement.
@@ -51,7 +54,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     telling = (size >= LEAST_TOKENS) & (words >= LEAST_WORDS) & (2 * words >= size)
     leaf = F.when(telling, F.xxhash64(size, F.slice("tokens", 1, LEADING))).otherwise(F.xxhash64("content"))
     own = F.when(telling, F.xxhash64("tokens")).otherwise(F.xxhash64(F.lit(1), "content"))
-    return lines.select("doc_id", "line", "tokens", leaf.alias("leaf"), own.alias("own"))
+    return lines.select("doc_id", "line", F.when(telling, F.col("masked")).alias("masked"), leaf.alias("leaf"), own.alias("own"))
 
 
 def _joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,13 +120,13 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
     Lines are numbered from 0. Documents that repeat nothing are left out.
     """
-    lines = stored(_lines(docs).drop("tokens"), "line_hashes")
+    lines = stored(_lines(docs), "line_hashes")
     varied = lines.groupBy("leaf").agg(F.min("own").alias("a"), F.max("own").alias("b")).where("a <> b").select("leaf")
     varied = broadcast_if_small(stored(varied, "line_leaves"))
 
     # Each different line of a leaf with several is placed once.
-    hashes = F.transform("tokens", lambda token, position: F.xxhash64(position, token)).alias("tokens")
-    different = _lines(docs).join(varied, "leaf", "left_semi").select("leaf", "own", hashes).distinct()
+    hashes = F.transform(F.split("masked", r"\s+"), lambda token, position: F.xxhash64(position, token)).alias("tokens")
+    different = lines.where("masked is not null").join(varied, "leaf", "left_semi").select("leaf", "own", hashes).distinct()
     joined = _placed(stored(different, "line_tokens"))
 
     named = lines.join(joined, ["leaf", "own"], "left")

@@ -16,8 +16,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,16 +30,32 @@ from starmart.llm.common import running_start, stored_map
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+# Runs of white space that are too long for the matcher of SPLIT, which goes back through them step by step.
+BLANKS = re.compile("[\\t-\\r\x20\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 
 
-def load_tokenizer(ranks: bytes):
-    """The byte-pair encoding with the merge ranks in ``ranks``, a .tiktoken file's content."""
+def load_tokenizer(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """A function from text to token ids, with the merge ranks in ``ranks``, a .tiktoken file's content."""
     import tiktoken
 
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding(
-        "documents", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)}
-    )
+
+    def encoding(split: str):
+        return tiktoken.Encoding("documents", pat_str=split, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)})
+
+    words, blanks = encoding(SPLIT), encoding(r"\s+")
+
+    def encode(text: str) -> np.ndarray:
+        parts, last = [], 0
+        for run in BLANKS.finditer(text):
+            # SPLIT leaves the last blank before a word to that word.
+            end = run.end() - (run.end() < len(text))
+            parts.append(words.encode_to_numpy(text[last : run.start()], allowed_special="all"))
+            parts.append(blanks.encode_to_numpy(text[run.start() : end]))
+            last = end
+        return np.concatenate([*parts, words.encode_to_numpy(text[last:], allowed_special="all")])
+
+    return encode
 
 
 def tokenized_pieces(
@@ -54,11 +71,11 @@ def tokenized_pieces(
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_tokenizer(ranks.value)
+        encode = load_tokenizer(ranks.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 start, piece = 0, 0
                 while start < len(ids):
                     part = ids[start : start + ((len(ids) - start) % capacity or capacity)]

@@ -35,13 +35,21 @@ ASSIGN = re.compile(
 # A run that is too short holds no match either, so the least length can stand in the pattern.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+# Escapes whose own first character is escaped, however often, are one match: peeled layer by layer, a long chain
+# of them would take a pass over the text for each of its links.
+URL_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+URL_CHAIN = re.compile(r"%(?:25)+(?=[0-9A-Fa-f]{2})")
+UNICODE_ESCAPES = re.compile(r"(?:\\(?:u005[Cc]|x5[Cc])*(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))+")
+UNICODE_CHAIN = re.compile(r"\\(?:u005[Cc]|x5[Cc])+(?=u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++)+={0,2}")
 WRAPPED_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
-# An unpacked layer may grow to this size. A larger one is reported as a span of kind ``oversized``.
+# The beginnings of compressed data in a URL, where letters and digits may stand for themselves.
+URL_PACKED = re.compile(r"(?:%1[Ff]%8[Bb]|x%(?:01|5[Ee]|9[Cc]|[Dd][Aa])|BZh[1-9]|%[Ff][Dd]7zXZ)(?:%[0-9A-Fa-f]{2}|[A-Za-z0-9_.~!*'()-])+")
+# Compressed data is searched in pieces of this size, so that its memory does not depend on what it unpacks to.
+# A piece begins with the end of the one before it.
 LAYER_BYTES = 64_000_000
+OVERLAP = 1_000_000
 
 Span = tuple[str, int, int]
 
@@ -72,8 +80,12 @@ class Places:
         return (start + at - self.starts[i], start + at - self.starts[i] + 1) if single else (start, end)
 
 
+def _unescape_url(escapes: str) -> bytes:
+    return unquote_to_bytes(URL_CHAIN.sub("%", escapes))
+
+
 def _unescape_unicode(escapes: str) -> str:
-    codes = re.findall(r"\\[ux]([0-9A-Fa-f]+)", escapes)
+    codes = re.findall(r"\\[ux]([0-9A-Fa-f]+)", UNICODE_CHAIN.sub(r"\\", escapes))
     units = b"".join(int(code, 16).to_bytes(2, "big") for code in codes)
     return units.decode("utf-16-be", "replace")
 
@@ -107,24 +119,24 @@ def _replaced(text: str, places: Places, pattern: re.Pattern, decode) -> tuple[s
     return "".join([*parts, text[last:]]), Places(starts, spots)
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """``data`` decompressed if it is a gzip, zlib, bzip2 or xz stream; raises OverflowError if too large."""
-    if data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0:
-        stream = zlib.decompressobj(47)
-        unpack = lambda: stream.decompress(data, LAYER_BYTES + 1)
-    elif data[:3] == b"BZh":
-        unpack = lambda: bz2.BZ2Decompressor().decompress(data, LAYER_BYTES + 1)
-    elif data[:6] == b"\xfd7zXZ\x00":
-        unpack = lambda: lzma.LZMADecompressor().decompress(data, LAYER_BYTES + 1)
-    else:
-        return None
-    try:
-        out = unpack()
-    except (zlib.error, OSError, EOFError, lzma.LZMAError):
-        return None
-    if len(out) > LAYER_BYTES:
-        raise OverflowError
-    return out
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What ``data`` unpacks to, piece by piece, if it is gzip, zlib, bzip2 or xz; all streams that follow each other."""
+    while True:
+        if data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and int.from_bytes(data[:2], "big") % 31 == 0:
+            stream = zlib.decompressobj(47)
+        elif data[:3] == b"BZh":
+            stream = bz2.BZ2Decompressor()
+        elif data[:6] == b"\xfd7zXZ\x00":
+            stream = lzma.LZMADecompressor()
+        else:
+            return
+        try:
+            while not stream.eof and (piece := stream.decompress(data, LAYER_BYTES)):
+                yield piece
+                data = getattr(stream, "unconsumed_tail", b"")
+        except (zlib.error, OSError, EOFError, lzma.LZMAError):
+            return
+        data = stream.unused_data
 
 
 def _decoded_token(token: str) -> bytes | None:
@@ -166,36 +178,46 @@ def _wide(data: bytes) -> list[str]:
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
     """The credentials in plain sight, and all those found, both by start, then kind."""
     text = text or ""
-    key = lambda span: (span[1], KINDS.index(span[0]) if span[0] in KINDS else len(KINDS), span[2])
+    key = lambda span: (span[1], KINDS.index(span[0]), span[2])
     base = scan(text)
     found = set(base)
     work = [(text, Places([0], [(0, len(text), True)]))]
     seen = set()
 
-    def unwrap(token: str, span: tuple[int, int]) -> bool:
-        """Search what ``token`` encodes in base64. False if that is neither UTF-8 nor compressed."""
-        data, unpacked = _decoded_token(token), False
-        while data is not None and (state := (span, hashlib.sha256(data).digest())) not in seen:
-            seen.add(state)
-            plain, inner = _decoded(data, "utf-8"), None
-            if not plain:
-                try:
-                    inner = _unpacked(data)
-                except OverflowError:
-                    found.add(("oversized", *span))
-                    return True
-            if inner is None:
-                for inside in plain + _wide(data):
-                    found.update((kind, *span) for kind, _, _ in scan(inside))
-                    work.append((inside, Places([0], [(*span, False)])))
-                return bool(plain) or unpacked
-            data, unpacked = inner, True
-        return data is not None
-
-    while work:
-        layer, places = work.pop()
+    def unwrap(data: bytes | None, span: tuple[int, int]) -> bool:
+        """Search ``data``, which stands at ``span``. False if it is neither UTF-8 nor compressed."""
+        if data is None or (state := (span, hashlib.sha256(data).digest())) in seen:
+            return data is not None
+        seen.add(state)
+        plain = _decoded(data, "utf-8")
+        held, packed = b"", False
+        for piece in () if plain else _unpacked(data):
+            held, packed = held + piece, True
+            if len(held) >= LAYER_BYTES:
+                work.append((held, span))
+                drain(len(work) - 1)
+                held = held[-OVERLAP:]
+        if packed:
+            work.append((held, span))
+            return True
+        # Credentials are ASCII, which reads the same in every one-byte encoding.
+        for inside in (plain or [data.decode("latin-1")]) + _wide(data):
+            found.update((kind, *span) for kind, _, _ in scan(inside))
+            work.append((inside, Places([0], [(*span, False)])))
+        return bool(plain)
+
+    def drain(left: int) -> None:
+        """Search layers until only ``left`` are waiting."""
+        while len(work) > left:
+            layer, places = work.pop()
+            if isinstance(layer, bytes):
+                unwrap(layer, places)
+            else:
+                explore(layer, places)
+
+    def explore(layer: str, places: Places) -> None:
         for pattern, decode, mark in (
-            (URL_ESCAPES, lambda s: unquote_to_bytes(s).decode("utf-8", "replace"), "%"),
+            (URL_ESCAPES, lambda s: _unescape_url(s).decode("utf-8", "replace"), "%"),
             (UNICODE_ESCAPES, _unescape_unicode, "\\"),
         ):
             if mark in layer and (inner := _replaced(layer, places, pattern, decode)):
@@ -205,12 +227,16 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
                     found.update((kind, *inner[1].span(a, b)) for kind, a, b in scan(inner[0]))
                     work.append(inner)
         for match in BASE64.finditer(layer):
-            unwrap(match[0], places.span(*match.span()))
+            unwrap(_decoded_token(match[0]), places.span(*match.span()))
+        for match in URL_PACKED.finditer(layer) if "%" in layer else ():
+            unwrap(unquote_to_bytes(match[0]), places.span(*match.span()))
         for lines in _wrapped(layer):
             # The line before or after may be ordinary text.
             for part in (lines, lines[:-1], lines[1:], lines[1:-1]):
-                if len(part) > 1 and unwrap("".join(layer[a:b] for a, b in part), places.span(part[0][0], part[-1][1])):
+                if len(part) > 1 and unwrap(_decoded_token("".join(layer[a:b] for a, b in part)), places.span(part[0][0], part[-1][1])):
                     break
+
+    drain(0)
     return sorted(base, key=key), sorted(found, key=key)
 
 
@@ -219,8 +245,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. ``base`` has what is written
     plainly, ``spans`` also what encodings hide. Positions count code points, the end is exclusive. A
-    null or empty text has no spans. A layer that would unpack to more than ``LAYER_BYTES`` is not
-    searched but reported as ``oversized``.
+    null or empty text has no spans.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starmart.llm.mixing import mix, mixed_documents
-from starmart.llm.packing import best_fit, packed_documents
+from starmart.llm.packing import best_fit, load_tokenizer, packed_documents
 from starmart.llm.vector_search import top_k
 
 WEIGHTS = (5, 2, 1)
@@ -126,3 +126,12 @@ def test_top_k_equals_brute_force(spark, width):
         want[q] = [(n + 1, i, -s) for n, (s, i) in enumerate(scores)]
     assert found == want
     assert top_k(table.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_long_runs_of_blanks_have_the_tokenizers_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        encode = load_tokenizer(file.read())
+    reference = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    for text in ("a" + " " * 2_000_000 + "b c", "a" + "\n" * 20_001 + "b", " \n" * 10_000, " " * 15_000 + "a" + "\t" * 15_000 + " x", "a b" + "\u3000" * 12_000 + "."):
+        assert encode(text).tolist() == reference.encode(text, add_special_tokens=False).ids
