@@ -10,7 +10,8 @@ from starmart.functions.text import city_normal_form
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.facts import distinct_orders, rejected_items
 from starmart.operators.quality import ACCEPTED_ORDER_STATUSES
-from starmart.sources.store import write_counted
+from starmart.plans.model import build_model
+from starmart.sources.store import read_model, write_counted, write_model
 from starmart.sources.tables import SOURCE_SCHEMAS, conform, load_sources
 from starmart.workspace import work_dir
 
@@ -29,16 +30,13 @@ def validate_orders(orders: DataFrame) -> DataFrame:
 
 
 def orders_clean_quarantine(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write clean orders and quarantined orders (with reason); return both sets together."""
+    """Store clean and quarantined orders (with reason) in folders of their own; return both sets together."""
     root = output_root or work_dir(spark, "orders_clean")
     checked = validate_orders(load_sources(spark, source_dir, ["purchase_orders"])["purchase_orders"])
-    checked.write.mode("overwrite").partitionBy("reason").parquet(f"{root}/orders_checked")
-    stored = spark.read.parquet(f"{root}/orders_checked")
-    stored.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{root}/orders_clean")
-    stored.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{root}/orders_quarantine")
-    clean = spark.read.parquet(f"{root}/orders_clean").withColumn("reason", F.lit(None).cast("string"))
-    quarantine = spark.read.parquet(f"{root}/orders_quarantine")
-    return clean.unionByName(quarantine).select("order_id", "customer_id", "order_status", "purchase_ts", "reason")
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("outcome")
+    checked = checked.select("*", outcome)
+    checked.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/orders")
+    return spark.read.schema(checked.schema).parquet(f"{root}/orders").drop("outcome")
 
 
 def dedupe_source_rows(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -62,10 +60,11 @@ def dedupe_source_rows(spark: SparkSession, source_dir: str, output_root: str |
 
 
 def fact_rejected_items(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
-    """Write the order lines the fact leaves out, with the first failing test, beside the fact."""
+    """Store the fact and, beside it, the order lines that it leaves out with the first test they fail; return these."""
     root = output_root or work_dir(spark, "fact_rejected")
-    rejected_items(load_sources(spark, source_dir)).write.mode("overwrite").parquet(f"{root}/fact_rejected_items")
-    return spark.read.parquet(f"{root}/fact_rejected_items")
+    sources = load_sources(spark, source_dir)
+    write_model({"fact_sales": build_model(sources)["fact_sales"], "fact_rejected_items": rejected_items(sources)}, root)
+    return read_model(spark, root, ["fact_rejected_items"])["fact_rejected_items"]
 
 
 def city_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:

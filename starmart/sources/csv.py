@@ -44,7 +44,7 @@ class TypedCsv:
         return self.checked.drop(BAD_CELLS)
 
 
-def csv_reader(spark: SparkSession, multiline: bool = False):
+def csv_reader(spark: SparkSession, multiline: bool = True):
     """DataFrameReader for standard CSV with a header line, every column read as text."""
     return (
         spark.read.format("csv")
@@ -80,7 +80,7 @@ def type_columns(raw: DataFrame, schema: StructType, table: str = "table") -> Ty
     return TypedCsv(raw.select(*typed, bad_cells.alias(BAD_CELLS)))
 
 
-def load_by_header(spark: SparkSession, path: str, schema: StructType, table: str, multiline: bool = False) -> DataFrame:
+def load_by_header(spark: SparkSession, path: str, schema: StructType, table: str, multiline: bool = True) -> DataFrame:
     """Text columns of ``schema`` from all files at ``path``, each file bound by its own header.
 
     Files that share a header are read together. Only the first line of each file is read to find its header,
@@ -104,11 +104,13 @@ def load_by_header(spark: SparkSession, path: str, schema: StructType, table: st
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, table: str = "table", multiline: bool = False,
+    spark: SparkSession, path: str, schema: StructType, table: str = "table", multiline: bool = True,
     bind: str = "name",
 ) -> DataFrame:
     """Read a headered CSV file or folder with declared column types.
 
+    Quoted values may hold line breaks. If yours never do, ``multiline=False`` lets Spark split large files.
+
     ``bind="name"`` (the default) binds columns by header name and fails on a missing one.
     ``bind="position"`` keeps Spark's plain behaviour for files whose header cannot be trusted:
     the i-th field goes to the i-th declared column whatever the header says.
@@ -122,7 +124,7 @@ def read_csv(
 
 def load_csv_sources(
     spark: SparkSession, paths: dict[str, str], schemas: dict[str, StructType] = SOURCE_SCHEMAS,
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Lazily declare a typed CSV scan for each named source at its own path."""
     return {name: read_csv(spark, path, schemas[name], name, multiline) for name, path in paths.items()}
@@ -141,7 +143,7 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
 
 def csv_load_report(
     spark: SparkSession, csv_root: str, expected: dict[str, DataFrame] | None = None,
-    schemas: dict[str, StructType] = SOURCE_SCHEMAS, multiline: bool = False,
+    schemas: dict[str, StructType] = SOURCE_SCHEMAS, multiline: bool = True,
 ) -> DataFrame:
     """Read ``<csv_root>/<table>/`` for each table; report rows read, bad cells and, when
     ``expected`` tables are given, whether the rows read equal them as a multiset.

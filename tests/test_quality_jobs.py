@@ -31,3 +31,10 @@ ODD = [(quality, "data_quality_suite"), (cleaning, "fact_rejected_items"), (clea
 @pytest.mark.parametrize("module,job", ODD, ids=[j for _, j in ODD])
 def test_job_on_odd_rows(spark, odd, module, job):
     assert_matches_sql(getattr(module, job)(spark, odd), reference_sql(job), odd)
+
+
+def test_empty_order_export_has_no_orders(spark, scratch):
+    from starmart.sources.tables import SOURCE_SCHEMAS
+
+    spark.createDataFrame([], SOURCE_SCHEMAS["purchase_orders"]).write.parquet(f"{scratch}/purchase_orders.parquet")
+    assert cleaning.orders_clean_quarantine(spark, scratch).count() == 0

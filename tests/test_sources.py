@@ -163,3 +163,10 @@ def test_csv_load_report_flags_differences_and_bad_cells(spark, scratch):
     report = {r.table_name: r for r in csv_load_report(spark, f"{scratch}/csv", expected, schemas).collect()}
     assert (report["t"].rows_read, report["t"].bad_cells, report["t"].matches) == (2, 0, True)
     assert (report["u"].rows_read, report["u"].bad_cells, report["u"].matches) == (1, 1, False)
+
+
+def test_quoted_line_breaks_stay_inside_their_value(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write('k,city\n1,"two\nlines, ""quoted"""\n2,one\n')
+    schema = StructType([StructField("k", IntegerType()), StructField("city", StringType())])
+    assert {tuple(r) for r in read_csv(spark, scratch, schema).collect()} == {(1, 'two\nlines, "quoted"'), (2, "one")}
