@@ -1,14 +1,13 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Equal texts are found by comparing their bytes: rows are grouped by the text itself, first inside
-each task, so a text that fills a third of the table leaves every task as one row. Each different
-text becomes one entry of the index, keyed by the leading bits of its SHA-256.
-
-The index is laid out by extendible hashing. A bucket holds the entries that share a prefix of key
-bits. While a bucket is overfull it splits on one more bit, and the directory doubles when the
-longest prefix grows; buckets that are not overfull keep their short prefix. Buckets are key ranges,
-so the tasks that own them write them side by side as sorted Parquet files in the shared checkpoint
-folder. Entries whose keys collide simply follow each other there, each with its own digest.
+Every text has a key, the leading bits of its SHA-256. The directory tells in which bucket of the index a key
+belongs: buckets hold the texts that share a prefix of key bits, an overfull bucket splits on one more bit, and
+the directory doubles when the longest prefix grows. Rows go to their bucket by the directory and are compared
+there, byte by byte, so texts whose keys collide stay apart. Tasks drop repeats among their own rows before they
+send any, so a text that fills a third of the table leaves every task as one row.
+
+Buckets are key ranges. The tasks that own them write them side by side as sorted Parquet files in the shared
+checkpoint folder, one entry for each different text.
 """
 
 from __future__ import annotations
@@ -19,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common import stored
+from starmart.operators.joins import broadcast_if_small
 
 KEY_BITS = 60  # fifteen hexadecimal digits of the digest
+HOT = 1000
 
 
 def split_buckets(entries: DataFrame, capacity: int) -> DataFrame:
@@ -44,25 +45,24 @@ def split_buckets(entries: DataFrame, capacity: int) -> DataFrame:
     return directory.withColumn("depth", F.lit(depth))
 
 
+def _digested(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text``, its ``text_sha256`` and its ``key``; a null text counts as empty."""
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_sha256", F.sha2("text", 256))
+    return rows.withColumn("key", F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long"))
+
+
 def build_index(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     """One entry per different text: ``text_sha256``, ``key``, ``bucket``, ``keep_id``, ``group_size``.
 
     A null text counts as empty. ``keep_id`` is the largest ``doc_id`` with that text.
     """
-    text = F.coalesce("text", F.lit(""))
-    groups = docs.groupBy(text.alias("text")).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
-    digest = groups.select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
-    entries = stored(
-        digest.withColumn("key", F.conv(F.substring("text_sha256", 1, KEY_BITS // 4), 16, 10).cast("long")),
-        "exact_dedup_entries",
-    )
-    directory = stored(split_buckets(entries, capacity), "exact_dedup_directory")
-    shape = directory.agg(F.max("depth"), F.count_distinct("bucket")).first()
-    slot = F.shiftright("key", KEY_BITS - (shape[0] or 0))
-    owned = entries.withColumn("slot", slot).join(directory.drop("depth"), "slot").drop("slot")
-    return stored(owned.repartitionByRange(max(1, shape[1]), "key").sortWithinPartitions("key"), "exact_dedup_index")
+    rows = _digested(docs)
+    directory = stored(split_buckets(stored(rows.select("key").distinct(), "exact_dedup_keys"), capacity), "exact_dedup_directory")
+    depth, buckets = directory.agg(F.max("depth"), F.count_distinct("bucket")).first()
+    slot = F.shiftright("key", KEY_BITS - (depth or 0))
+    owned = rows.withColumn("slot", slot).join(broadcast_if_small(directory.select("slot", "bucket")), "slot")
+    entries = owned.groupBy("bucket", "key", "text_sha256", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    return stored(entries.drop("text").repartitionByRange(max(1, buckets), "key").sortWithinPartitions("key"), "exact_dedup_index")
 
 
 def exact_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
@@ -74,8 +74,12 @@ def exact_duplicates(docs: DataFrame, capacity: int = 100_000) -> DataFrame:
     separately in ``group_size`` and share one verdict. An empty table gives an empty result.
     """
     index = build_index(docs, capacity).select("text_sha256", "keep_id", "group_size")
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
-    return docs.select("doc_id", digest).join(index, "text_sha256").select(
+    rows = _digested(docs).select("doc_id", "text_sha256")
+    # At most HOT texts can fill more than that part of all rows. Their rows stay where they are.
+    total = index.agg(F.sum("group_size")).first()[0] or 0
+    hot = F.broadcast(index.where(F.col("group_size") > total / HOT))
+    found = rows.join(hot, "text_sha256").unionByName(rows.join(hot, "text_sha256", "left_anti").join(index, "text_sha256"))
+    return found.select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
