@@ -170,3 +170,13 @@ def test_quoted_line_breaks_stay_inside_their_value(spark, scratch):
         file.write('k,city\n1,"two\nlines, ""quoted"""\n2,one\n')
     schema = StructType([StructField("k", IntegerType()), StructField("city", StringType())])
     assert {tuple(r) for r in read_csv(spark, scratch, schema).collect()} == {(1, 'two\nlines, "quoted"'), (2, "one")}
+
+
+def test_members_of_one_archive_in_every_packing(spark, scratch):
+    packings = [zipfile.ZIP_DEFLATED, zipfile.ZIP_STORED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]
+    with zipfile.ZipFile(f"{scratch}/all.zip", "w") as archive:
+        for i in range(40):
+            archive.writestr(f"part/{i}.csv", f'city,k\n"é {i}\n",{i}\n' * (i > 0), packings[i % 4])
+        archive.writestr("notes.txt", "not a table")
+    schema = StructType([StructField("k", IntegerType()), StructField("city", StringType())])
+    assert {tuple(r) for r in read_zipped_csv(spark, scratch, "*.csv", schema).collect()} == {(i, f"é {i}\n") for i in range(1, 40)}
