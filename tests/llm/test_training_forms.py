@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.fill_in_middle import fill_in_middle, restored
 from starmart.llm.jobs import documents_like_benchmark, documents_to_fill_in
@@ -35,18 +36,12 @@ def test_middles_move_as_the_rule_says(spark, mixed):
     texts = ["<P>", "a<M>b", "<S", "S><", "<<S>", "<P <M", "😀é<", "\n\r\n", "Aa1 bB", "x"]
     more = spark.createDataFrame([(100 * i + j, t) for i in range(1, 30) for j, t in enumerate(texts)] + [(None, "no id")], "doc_id long, text string")
     docs = mixed.select("doc_id", "text").unionAll(more)
-    rows = fill_in_middle(docs).withColumn("back", restored(*(spark_column(c) for c in ("output", "form")))).collect()
+    rows = fill_in_middle(docs).withColumn("back", restored(F.col("output"), F.col("form"))).collect()
     want = Counter((r["doc_id"], *expected_form(r["doc_id"], r["text"]), r["text"] or "") for r in docs.collect())
     assert Counter(tuple(r) for r in rows) == want
     assert {r["form"] for r in rows} == {"plain", "psm", "spm"}
 
 
-def spark_column(name):
-    from pyspark.sql import functions as F
-
-    return F.col(name)
-
-
 def test_fill_in_report(spark, sf0001):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = documents_to_fill_in(spark, sf0001).collect()
