@@ -23,6 +23,7 @@ ORDER = 4  # characters in a run; four of 16 bits fill the packed key
 DISCOUNT = 0.75
 PART = 1 << 15  # characters of a text that are looked up at a time
 UNKNOWN = "und"
+MARGIN = 1.0  # nats per character between the calibration texts and the first that are rejected
 _BITS = np.uint64(16)
 
 
@@ -173,10 +174,19 @@ def train(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None
             return -np.log(np.maximum(right, 1e-12)).mean()
 
         model.sharpness = min((1.0, 2.0, 4.0, 8.0, 16.0, 32.0), key=loss)
-        model.limit = float(entropy.min(axis=1).max()) + 1.0
+        size = np.array([r["size"] for r in known])
+        model.limit = float((entropy.min(axis=1) - chance(size)).max()) + MARGIN
     return model
 
 
+def chance(size: np.ndarray) -> np.ndarray:
+    """How far the cross-entropy of a text of ``size`` characters may lie above its language's by chance.
+
+    The log-probabilities of single characters deviate by about two nats; three deviations of their mean.
+    """
+    return 6 / np.sqrt(np.maximum(size, 1))
+
+
 def _scores(entropy: np.ndarray, sharpness: float) -> np.ndarray:
     weight = np.exp(-sharpness * (entropy - entropy.min(axis=1, keepdims=True)))
     return weight / weight.sum(axis=1, keepdims=True)
@@ -187,8 +197,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
     learned; these are not accepted. Other texts get the best language, and are accepted unless their
-    cross-entropy lies beyond that of all calibration texts by more than a nat per character, with some
-    room for short ones.
+    cross-entropy lies beyond that of all calibration texts by more than ``MARGIN``, chance set apart: a
+    few characters tell little, so short texts have more room.
     """
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -199,7 +209,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 some, best = size > 0, entropy.argmin(axis=1)
                 out["lang_pred"] = np.where(some, np.array(model.languages, object)[best], UNKNOWN)
                 out["score"] = np.where(some, _scores(entropy, model.sharpness).max(axis=1), 0.0)
-                out["accepted"] = some & (entropy.min(axis=1) < model.limit + 8 / np.sqrt(np.maximum(size, 1)))
+                out["accepted"] = some & (entropy.min(axis=1) < model.limit + chance(size))
             yield out
 
     schema = "doc_id long, lang_pred string, score double, accepted boolean"
