@@ -107,14 +107,10 @@ def revenue_by_customer_state(lines: DataFrame) -> DataFrame:
         _orders(),
         F.sum("line_revenue").alias("rev"),
     )
-    total = lines.agg(F.sum("line_revenue")).first()[0]
+    # One row per state, so the total needs no second pass over the lines.
+    total = F.sum("rev").over(Window.partitionBy())
     return by_state.select(
-        "state",
-        "buyers",
-        "orders",
-        F.col("rev").cast("double").alias("revenue"),
-        _share(F.col("rev"), F.lit(total)).alias("share") if total
-        else F.lit(None).cast("double").alias("share"),
+        "state", "buyers", "orders", F.col("rev").cast("double").alias("revenue"), _share(F.col("rev"), total).alias("share")
     )
 
 
@@ -132,8 +128,8 @@ def seller_rank_by_state(lines: DataFrame) -> DataFrame:
     per_seller = lines.groupBy("seller_id", _norm_state("seller_state").alias("state")).agg(
         F.sum("line_revenue").alias("rev")
     )
-    totals = per_seller.groupBy("state").agg(F.sum("rev").alias("state_rev"))
     ranked = rank_within_groups(per_seller, ["state"], [-F.col("rev"), F.col("seller_id")])
+    totals = ranked.groupBy("state").agg(F.sum("rev").alias("state_rev"))
     return ranked.join(totals, "state").select(
         "seller_id",
         "state",
@@ -443,11 +439,10 @@ def first_purchase_cohorts(lines: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_revenue(lines: DataFrame) -> DataFrame:
-    first = lines.groupBy("customer_unique_id").agg(F.min("purchase_date").alias("first_day"))
-    tagged = lines.join(first, "customer_unique_id", "inner").withColumn(
-        "is_new", F.col("purchase_date") == F.col("first_day")
-    )
-    zero = F.lit(0).cast("decimal(28,2)")
+    days = lines.groupBy("customer_unique_id", "purchase_date").agg(F.sum("line_revenue").alias("line_revenue"))
+    first_day = F.min("purchase_date").over(Window.partitionBy("customer_unique_id"))
+    tagged = days.withColumn("is_new", F.col("purchase_date") == first_day)
+    zero = F.lit(0).cast("decimal(38,2)")
     return tagged.groupBy(_year_month().alias("year_month")).agg(
         F.coalesce(F.sum(F.when(F.col("is_new"), F.col("line_revenue"))), zero).cast("double").alias("new_revenue"),
         F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("line_revenue"))), zero).cast("double").alias("returning_revenue"),

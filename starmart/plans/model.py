@@ -32,8 +32,8 @@ MODEL_TABLES = ("dim_geo", "dim_customer", "dim_product", "dim_seller", "dim_dat
 TOP_CATEGORIES_SQL = (Path(__file__).with_name("top_categories.sql")).read_text()
 
 
-def build_dimensions(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The five dimensions. Each is materialized once in the checkpoint folder by key generation
+def build_dimensions(sources: dict[str, DataFrame], only: set[str] | None = None) -> dict[str, DataFrame]:
+    """The five dimensions, or ``dim_geo`` and those named in ``only``. Each is materialized once in the checkpoint folder by key generation
     and reused by the fact build, the writes and the reports without recomputation.
 
     Geography comes first (customers and sellers hang off it); the other four do not depend on
@@ -47,7 +47,7 @@ def build_dimensions(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "dim_date": lambda: dims.date_dimension(sources["purchase_orders"]),
     }
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(build) for name, build in builders.items()}
+        futures = {name: pool.submit(build) for name, build in builders.items() if only is None or name in only}
         built = {name: f.result() for name, f in futures.items()}
     return {"dim_geo": dim_geo, **built}
 
