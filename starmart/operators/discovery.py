@@ -4,48 +4,59 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations
-from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, StringType
 
 REFERRING = (StringType, IntegerType)  # column types that references are looked for in
+FIRST_LOOK = 64  # one in so many combinations of values is compared first
 
 
-def repeating_sets(rows: DataFrame, sets: Sequence[tuple[str, ...]]) -> set[tuple[str, ...]]:
-    """Those of the column ``sets`` in which two rows agree. All are counted in one pass over the rows."""
-    columns = sorted({c for columns in sets for c in columns})
-    named = rows.select(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(columns)])
-    names = {c: f"c{i}" for i, c in enumerate(columns)}
-    groups = named.groupingSets([[F.col(names[c]) for c in s] for s in sets], *[F.col(n) for n in names.values()])
-    counted = groups.agg(F.grouping_id().alias("id"), F.count("*").alias("n")).groupBy("id").agg(F.max("n").alias("n"))
-    most = {r["id"]: r["n"] for r in counted.collect()}  # one row per set
-    # The id has a 1 for every column that is not in the set, the first column's bit leading.
-    number = {s: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in s) for s in sets}
-    return {s for s in sets if most.get(number[s], 0) > 1}
+def repeating_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], every: int = 1) -> set[tuple[str, ...]]:
+    """Those of the column ``sets`` in which two different rows of ``df`` agree, looked for in one pass.
+
+    Values are compared by fingerprints of 128 bits, so that a row costs the same few bytes however long its
+    text is. With ``every`` above 1, only one in so many combinations of values is looked at, with all its
+    rows: a set that is found then does repeat, another one still may.
+    """
+    columns = sorted({c for s in sets for c in s})
+    place = {c: i for i, c in enumerate(columns)}
+    # NULL has a fingerprint, too. Hashing several columns at once would pass over it.
+    one = [F.xxhash64(F.col(f"`{c}`")).alias(f"a{i}") for i, c in enumerate(columns)]
+    two = [F.xxhash64(F.lit(1), F.col(f"`{c}`")).alias(f"b{i}") for i, c in enumerate(columns)]
+    row = F.xxhash64(*[F.xxhash64(F.col(f"`{c}`")) for c in df.columns]).alias("row")
+    prints = df.select(row, *one, *two)
+
+    def entry(number: int, s: tuple[str, ...]) -> Column:
+        a, b = (F.xxhash64(*[f"{part}{place[c]}" for c in s]) for part in "ab")
+        return F.struct(F.lit(number).alias("set"), a.alias("a"), b.alias("b"))
+
+    entries = prints.select("row", F.explode(F.array(*[entry(i, s) for i, s in enumerate(sets)])).alias("e"))
+    if every > 1:
+        entries = entries.where(F.pmod("e.a", F.lit(every)) == 0)
+    groups = entries.groupBy("e.set", "e.a", "e.b").agg(F.min("row").alias("least"), F.max("row").alias("most"))
+    found = groups.where("least <> most").select("set").distinct().collect()  # at most one row per set
+    return {sets[r["set"]] for r in found}
 
 
 def minimal_keys(df: DataFrame) -> list[tuple[str, ...]]:
     """All sets of columns that no two different rows of ``df`` agree in, none containing another.
 
     Exact repeats of a row count as one row; NULL agrees with NULL and NaN with NaN. The search goes level by
-    level, from single columns up. A set is tried only if none of its parts is a key, and only if its columns
-    have enough different values between them to tell all rows apart.
+    level, from single columns up, and tries a set only if none of its parts is a key. Most sets repeat often,
+    which a small part of their values shows. Only the others are then compared over all their values.
     """
-    rows = df.distinct()
-    count = lambda c: F.count_distinct(F.struct(f"`{c}`"))
-    total, *different = rows.agg(F.count("*"), *map(count, df.columns)).first()
-    values = dict(zip(df.columns, different))
-    keys = [(c,) for c in df.columns if values[c] == total]
-    for size in range(2, len(df.columns) + 1):
-        open_sets = [s for s in combinations(df.columns, size) if not any(set(k) <= set(s) for k in keys)]
-        tried = [s for s in open_sets if prod(values[c] for c in s) >= total]
-        if tried:
-            repeating = repeating_sets(rows, tried)
-            keys += [s for s in tried if s not in repeating]
-        if not open_sets:
+    keys = []
+    for size in range(1, len(df.columns) + 1):
+        tried = [s for s in combinations(df.columns, size) if not any(set(k) <= set(s) for k in keys)]
+        if not tried:
             break
+        repeating = repeating_sets(df, tried, FIRST_LOOK)
+        left = [s for s in tried if s not in repeating]
+        if left:
+            repeating = repeating_sets(df, left)
+            keys += [s for s in left if s not in repeating]
     return keys
 
 

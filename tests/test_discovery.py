@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from starmart.operators.discovery import minimal_keys
+from starmart.operators.discovery import minimal_keys, repeating_sets
 from starmart.plans.discovery import TABLES, key_discovery, reference_discovery
 
 
@@ -65,3 +65,11 @@ def test_all_references_are_found(spark, request, data):
     found = {tuple(r) for r in reference_discovery(spark, source_dir).collect()}
     assert found == want
     assert ("order_items", "product_id", "products", "product_id") in {r[:4] for r in found if r[7]}
+
+
+def test_a_single_repeat_among_many_rows_is_found(spark):
+    rows = spark.range(5000).selectExpr("if(id = 4999, 17, id) as nearly", "id % 7 as few", "id div 7 as block", "id % 2 = 0 as even")
+    sets = [("nearly",), ("few",), ("few", "block")]
+    assert repeating_sets(rows, sets) == {("nearly",), ("few",)}
+    assert repeating_sets(rows, sets, every=64) <= {("nearly",), ("few",)}
+    assert set(minimal_keys(rows)) == expected_keys(rows.columns, rows.collect())
