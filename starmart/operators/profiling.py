@@ -4,15 +4,16 @@ A profile has one row per column: rows, NULL cells, NaN cells, distinct non-NULL
 counts as one value), and - with NULL and NaN left out - min, max, mean, sample standard
 deviation and quartiles for numeric columns, or the least and greatest text for string columns.
 
-The table is unpivoted into one (column, value) stream and aggregated by column name, so a wide
-table costs one scan and one shuffle whatever its width. Distinct counts aggregate on
-(column, value) first, and exact quartiles come from running counts over the distinct values
+Sums, means and extremes of all columns come from one aggregation per table, which shuffles one row per
+task. Distinct counts aggregate on (column, value) first, and exact quartiles come from running counts over the distinct values
 (``ranking.exact_percentiles``), never from one task holding a column's values. ``exact=False`` swaps in HyperLogLog++ distinct counts and
 quantile sketches, which keep bounded state per column and need no sort.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -77,6 +78,36 @@ def _long_form(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _statistics(df: DataFrame, table_name: str, exact: bool, accuracy: int, rsd: float) -> DataFrame:
+    """What one row per column can hold of a table's cells, from one aggregation without groups.
+
+    Grouping the cells by column would sort them all, because the least and greatest text are asked for.
+    """
+    columns = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        is_num = isinstance(field.dataType, NUMERIC)
+        num = c.cast("double") if is_num else F.lit(None).cast("double")
+        txt = F.lit(None).cast("string") if is_num else c.cast("string")
+        good = F.when(num.isNotNull() & ~F.isnan(num), num)
+        found = {
+            "rows": F.count(F.lit(1)),
+            "nulls": F.count_if(num.isNull() & txt.isNull()),
+            "nans": F.count_if(num.isNotNull() & F.isnan(num)),
+            "min_num": F.min(good),
+            "max_num": F.max(good),
+            "min_text": F.min(txt),
+            "max_text": F.max(txt),
+            "mean": F.avg(good),
+            "stddev": F.stddev_samp(good),
+        }
+        if not exact:
+            found["distinct_values"] = F.approx_count_distinct(F.coalesce(num.cast("string"), txt), rsd)
+            found["q"] = F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy)
+        columns.append(F.struct(F.lit(field.name).alias("column_name"), *[v.alias(k) for k, v in found.items()]))
+    return df.agg(F.array(*columns).alias("c")).select(F.lit(table_name).alias("table_name"), F.inline("c"))
+
+
 def _columns_frame(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     fields = [
         (name, f.name, i, isinstance(f.dataType, NUMERIC))
@@ -99,50 +130,23 @@ def profile_tables(
 ) -> DataFrame:
     """Profile every column of every table (see module docstring); one row per column.
 
-    All tables are unpivoted into one long stream, so the whole profile is one aggregation (and,
-    when exact, one distributed ranking for the quartiles) whatever the number of tables.
+    Distinct values and quartiles unpivot all tables into one long stream, so they take one distinct pass
+    and one distributed ranking whatever the number of tables.
     """
     spark = next(iter(tables.values())).sparkSession
-    long = None
-    for name, df in tables.items():
-        part = _long_form(df, name)
-        long = part if long is None else long.unionByName(part)
-    num_ok = F.col("num").isNotNull() & ~F.isnan("num")
-    good = F.when(num_ok, F.col("num"))
-    value = F.coalesce(F.col("num").cast("string"), F.col("txt"))
     keys = ["table_name", "column_name"]
+    stats = reduce(DataFrame.unionByName, [_statistics(df, name, exact, accuracy, rsd) for name, df in tables.items()])
     if exact:
-        # one distinct pass over (column, value); the result is one small row per column
-        distinct_rows = (
-            long.where(F.col("num").isNotNull() | F.col("txt").isNotNull())
-            .select(*keys, "num", "txt")
-            .distinct()
-            .groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("distinct_values"))
-            .collect()
-        )
+        long = reduce(DataFrame.unionByName, [_long_form(df, name) for name, df in tables.items()])
+        # One distinct pass over all cells. Fingerprints of 128 bits stand for the values, however
+        # long their text; the result is one small row per column.
+        cells = long.where(F.col("num").isNotNull() | F.col("txt").isNotNull())
+        cells = cells.select(*keys, F.xxhash64("num", "txt").alias("a"), F.xxhash64(F.lit(1), "num", "txt").alias("b"))
+        distinct_rows = cells.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_values")).collect()
         distinct_counts = spark.createDataFrame(
             [(r.table_name, r.column_name, r.distinct_values) for r in distinct_rows],
             "table_name string, column_name string, distinct_values bigint",
         )
-        aggregates = []
-    else:
-        aggregates = [
-            F.approx_count_distinct(value, rsd).alias("distinct_values"),
-            F.percentile_approx(good, [0.25, 0.5, 0.75], accuracy).alias("q"),
-        ]
-    stats = long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("num").isNull() & F.col("txt").isNull()).alias("nulls"),
-        F.count_if(F.col("num").isNotNull() & F.isnan("num")).alias("nans"),
-        F.min(good).alias("min_num"),
-        F.max(good).alias("max_num"),
-        F.min("txt").alias("min_text"),
-        F.max("txt").alias("max_text"),
-        F.avg(good).alias("mean"),
-        F.stddev_samp(good).alias("stddev"),
-        *aggregates,
-    )
     if exact:
         quartiles = exact_percentiles(long.where(F.col("is_num")), keys, "num", [0.25, 0.5, 0.75], "q")
         stats = (

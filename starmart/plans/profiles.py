@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from starmart.operators.profiling import (
 )
 from starmart.operators.slice_profiles import add_profiles, drift_history, merged_profiles
 from starmart.sources.tables import SOURCE_TABLES, load_sources
-from starmart.workspace import work_dir
+from starmart.workspace import stored, work_dir
 
 
 def profile_json_report(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
@@ -27,10 +29,10 @@ def profile_json_report(spark: SparkSession, source_dir: str, output_root: str |
     return read_profile(spark, f"{root}/sources_profile")
 
 
-def year_slice(items: DataFrame, orders: DataFrame, year: int) -> DataFrame:
-    """Order lines whose order (counted once) was purchased in ``year``."""
-    in_year = parsed_orders(orders).where(F.year("purchase_ts") == year).select("order_id")
-    return items.join(in_year, "order_id", "left_semi")
+def year_slices(items: DataFrame, orders: DataFrame, years: Sequence[int]) -> DataFrame:
+    """Order lines whose order (counted once) was purchased in one of ``years``, with that ``year``."""
+    in_years = parsed_orders(orders).select("order_id", F.year("purchase_ts").alias("year")).where(F.col("year").isin(*years))
+    return items.join(in_years.distinct(), "order_id").select(*items.columns, "year")
 
 
 def profile_drift_check(
@@ -44,9 +46,12 @@ def profile_drift_check(
     root = output_root or work_dir(spark, "profile_drift")
     s = load_sources(spark, source_dir, ["order_items", "purchase_orders"])
     items = s["order_items"]
-    base = profile(year_slice(items, s["purchase_orders"], baseline_year), "order_items")
+    # A profile reads its rows several times.
+    slices = stored(year_slices(items, s["purchase_orders"], (baseline_year, current_year)), "profile_slices")
+    in_year = lambda year: slices.where(F.col("year") == year).drop("year")
+    base = profile(in_year(baseline_year), "order_items")
     cur_path = f"{root}/order_items_{current_year}"
-    write_profile(profile(year_slice(items, s["purchase_orders"], current_year), "order_items"), cur_path)
+    write_profile(profile(in_year(current_year), "order_items"), cur_path)
     current = read_profile(spark, cur_path)
     numeric = [f.name for f in items.schema.fields if isinstance(f.dataType, NUMERIC)]
     return drift(base, current, numeric)

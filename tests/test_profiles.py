@@ -46,3 +46,12 @@ def test_profile_json_report_on_odd_rows(spark, odd, scratch):
 
 def test_profile_drift_check_on_odd_rows(spark, odd, scratch):
     assert_matches_sql(profiles.profile_drift_check(spark, odd, output_root=scratch), reference_sql("profile_drift_check"), odd)
+
+
+def test_statistics_do_not_sort_the_cells(spark, sf001):
+    from starmart.operators.profiling import profile_tables
+    from starmart.sources.tables import load_sources
+
+    found = profile_tables(load_sources(spark, sf001, ["order_items", "purchase_orders"]), exact=False)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate(key=[table_name" not in plan and "ObjectHashAggregate(keys=[table_name" not in plan
