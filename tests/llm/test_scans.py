@@ -7,13 +7,14 @@ import time
 from urllib.parse import quote
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from starmart.llm import secret_scan
 from starmart.llm.jobs import held_out
 from starmart.llm.language_id import drop_unknown_languages, identify, letters, train
 from starmart.llm.line_templates import drop_recurring_lines
-from starmart.llm.personal_data import personal_spans
+from starmart.llm.personal_data import personal_spans, recognised
 from starmart.llm.secret_scan import find_secrets, secret_spans
 from starmart.llm.url_filter import filter_urls
 
@@ -270,3 +271,15 @@ def test_long_chains_of_escapes_are_quick():
 @pytest.mark.parametrize(("text", "letters_in_it"), [("\U0001fa70 \U0001f600", False), ("\U00010330\U00010331", True), ("\U00020000", True), ("\U00020020", True)])
 def test_letters_beyond_sixteen_bits(text, letters_in_it):
     assert bool((letters(text) != 32).any()) == letters_in_it
+
+
+def test_trees_learn_from_all_rows(spark, monkeypatch):
+    # Numbers and their surroundings are made up for the test.
+    rows = spark.range(60_000).selectExpr(
+        "id as doc_id", "0L as start", "13L as end", "if(id % 2 = 0, '030 555 01 23', '1234567890123') as value",
+        "if(id % 2 = 0, 'call ', 'part_') as before", "'' as after", "cast(1 - id % 2 as int) as label",
+    )
+    learnt, fit = [], GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, known: learnt.append(known.count()) or fit(self, known))
+    recognised(rows)
+    assert learnt[0] == rows.where("pmod(xxhash64(doc_id, start), 4) <> 0").count()
