@@ -5,14 +5,13 @@ the two streams meet in a stream-stream join that keeps both sides in state. Rep
 are dropped before the join; repeated lines each count. Products, sellers and customers are
 fixed lookups joined to the streams.
 
-One query carries two branches of the joined lines: every line, and - through a stateful
-deduplication on (year, label, order) - the first line of each order in each label, flagged.
+Two kinds of rows go through that one join: every line, and - through a stateful deduplication on
+(order, label) - the first line of each order in each label, flagged and without its revenue.
 Each micro-batch is folded by ``foreachBatch`` into ``totals/batch_id=N``: the totals of batch
 N-1 plus the batch's lines, revenue and newly seen orders per (year, label). A batch therefore
 costs its own size plus the (small) totals, never the length of the stream, and a retried batch
 rewrites its own folder from the same previous totals, so the result stays exact across failures
-and restarts. Both branches keep their join state; the deduplication keeps one entry per
-(year, label, order).
+and restarts. The deduplication keeps one entry per (order, label), and orders are kept once.
 """
 
 from __future__ import annotations
@@ -27,26 +26,23 @@ from starmart.streaming.common import AVAILABLE_NOW, batch_path, finish, read_ar
 from starmart.workspace import path_exists
 
 
-def matched_lines(
-    items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
-    translation: DataFrame, sellers: DataFrame,
-) -> DataFrame:
-    """(year, category, order_id, line_revenue) for lines whose order has arrived too."""
-    order_years = (
+def order_years(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """(o_order_id, year) of orders that can carry fact lines."""
+    return (
         parsed_orders(orders)
         .join(customers.select("customer_id"), "customer_id", "left_semi")
         .select(F.col("order_id").alias("o_order_id"), F.year("purchase_ts").alias("year"))
     )
-    labels = product_label_min(products, translation)
-    lines = (
+
+
+def labelled_lines(items: DataFrame, products: DataFrame, translation: DataFrame, sellers: DataFrame) -> DataFrame:
+    """(order_id, category, line_revenue) of lines that count once their order is there."""
+    return (
         items.where(measure_ok(F.col("price")) & measure_ok(F.col("freight_value")))
-        .join(labels, "product_id", "inner")
+        .join(product_label_min(products, translation), "product_id", "inner")
         .join(sellers.select("seller_id"), "seller_id", "left_semi")
         .select("order_id", "category", revenue_cents(F.col("price"), F.col("freight_value")).alias("line_revenue"))
     )
-    return lines.join(order_years, F.col("order_id") == F.col("o_order_id"), "inner").select(
-        "year", "category", "order_id", "line_revenue"
-    )
 
 
 # Stored layout of the totals, declared so that folders of empty batches read back.
@@ -95,22 +91,21 @@ def run_category_revenue(
 ) -> None:
     """Start (or resume) the streaming revenue totals."""
 
-    def matched() -> DataFrame:
+    def labelled() -> DataFrame:
         items = read_arrivals(spark, items_arrivals, SOURCE_SCHEMAS["order_items"], files_per_batch)
-        orders = read_arrivals(spark, orders_arrivals, SOURCE_SCHEMAS["purchase_orders"], files_per_batch)
-        return matched_lines(
-            items, orders, lookups["customers"], lookups["products"], lookups["category_translation"],
-            lookups["sellers"],
-        )
+        return labelled_lines(items, lookups["products"], lookups["category_translation"], lookups["sellers"])
 
-    lines = matched().withColumn("first_of_pair", F.lit(False))
+    lines = labelled().withColumn("first_of_pair", F.lit(False))
     firsts = (
-        matched()
-        .dropDuplicates(["year", "category", "order_id"])
-        .withColumn("first_of_pair", F.lit(True))
+        labelled()
+        .dropDuplicates(["order_id", "category"])
+        .withColumns({"line_revenue": F.lit(None).cast(lines.schema["line_revenue"].dataType), "first_of_pair": F.lit(True)})
     )
+    orders = read_arrivals(spark, orders_arrivals, SOURCE_SCHEMAS["purchase_orders"], files_per_batch)
     query = (
         lines.unionByName(firsts)
+        .join(order_years(orders, lookups["customers"]), F.col("order_id") == F.col("o_order_id"), "inner")
+        .select("year", "category", "line_revenue", "first_of_pair")
         .writeStream.outputMode("append")
         .foreachBatch(lambda batch, batch_id: fold_batch(spark, batch, batch_id, output_root))
         .option("checkpointLocation", f"{output_root}/_checkpoints/category_revenue")

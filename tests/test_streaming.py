@@ -91,6 +91,8 @@ def test_category_revenue_waits_for_orders_and_survives_restarts(spark, scratch)
     got = {(r.year, r.category): (r.lines, r.orders, r.revenue)
            for r in category_revenue.read_category_revenue(spark, out).collect()}
     assert got == {(2017, "Garden Tools"): (2, 1, 16.15), (2018, "Yard Tools"): (2, 1, 8.0)}
+    # Orders once, first lines and one join: nothing else is kept in state.
+    assert len(os.listdir(f"{out}/_checkpoints/category_revenue/state")) == 3
 
 
 def test_fact_appends_across_a_restart_equal_the_batch_fact(spark, sf0001, scratch):
