@@ -12,15 +12,18 @@ each line ends in exactly one place, once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.facts import FACT_COLUMNS, customer_keys, measure_ok, seller_keys
-from starmart.sources.store import read_model
+from starmart.operators.joins import broadcast_if_small
+from starmart.sources.store import materialize, read_model
 from starmart.sources.tables import SOURCE_SCHEMAS
 from starmart.streaming.common import AVAILABLE_NOW, batch_path, finish, read_arrivals
+from starmart.workspace import path_exists
 
 ARRIVED = StructField("arrived_at", TimestampType())
 LINE = SOURCE_SCHEMAS["order_items"].fieldNames()
@@ -36,6 +39,18 @@ def line_lookups(sources: dict[str, DataFrame], dims: dict[str, DataFrame]) -> d
     }
 
 
+def ready_lookups(spark: SparkSession, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """``stored`` lookups laid out for many batches.
+
+    Customers grow with the orders. They are dealt out by id once and kept that way on disk, so that a batch moves
+    only its own lines to them. The other lookups go to every task if they are small.
+    """
+    ready = {column: broadcast_if_small(keys) for column, keys in stored.items() if column != "customer_id"}
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    customers = materialize(stored["customer_id"].repartition(tasks, "customer_id"), StorageLevel.DISK_ONLY)
+    return {"customer_id": customers, **ready}
+
+
 def with_keys(lines: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """``lines`` that left the join, with their four keys and the first ``reason`` against them, if any."""
     found = lines.withColumn("purchase_date", F.to_date(parse_wallclock(F.col("order_purchase_timestamp"))))
@@ -63,10 +78,14 @@ def run_waiting_lines(
     without ``order_id`` only tells the time, which every row must have; send one to each stream when nothing else comes, so that waiting
     lines expire. ``model_root`` has the stored dimensions.
     """
-    lookups = {}
-    for column, keys in line_lookups(sources, read_model(spark, model_root, ("dim_geo", "dim_customer", "dim_product", "dim_seller", "dim_date"))).items():
-        keys.write.mode("ignore").parquet(f"{out}/lookups/{column}")
-        lookups[column] = spark.read.schema(keys.schema).parquet(f"{out}/lookups/{column}")
+    dims = read_model(spark, model_root, ("dim_geo", "dim_customer", "dim_product", "dim_seller", "dim_date"))
+    stored = {}
+    for column, keys in line_lookups(sources, dims).items():
+        path = f"{out}/lookups/{column}"
+        if not path_exists(spark, path):
+            keys.write.parquet(path)
+        stored[column] = spark.read.schema(keys.schema).parquet(path)
+    lookups = ready_lookups(spark, stored)
 
     def arrivals(path: str, table: str) -> DataFrame:
         schema = StructType([*SOURCE_SCHEMAS[table].fields, ARRIVED])
@@ -91,7 +110,11 @@ def run_waiting_lines(
         found.unpersist()
 
     query = joined.writeStream.foreachBatch(store).option("checkpointLocation", f"{out}/checkpoint").trigger(**trigger).start()
-    finish([query], trigger)
+    try:
+        finish([query], trigger)
+    finally:
+        if not query.isActive:
+            lookups["customer_id"].unpersist()
 
 
 def read_lines(spark: SparkSession, model_root: str, out: str) -> DataFrame:

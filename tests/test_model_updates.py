@@ -12,7 +12,7 @@ from starmart.operators.erasure import customer_sales, erase_inactive
 from starmart.plans.revenue_totals import apply_changes, current_totals, stored_totals
 from starmart.sources.tables import SOURCE_SCHEMAS
 from starmart.streaming.fact_append import store_dimensions
-from starmart.streaming.waiting_lines import read_lines, run_waiting_lines
+from starmart.streaming.waiting_lines import read_lines, ready_lookups, run_waiting_lines, with_keys
 
 
 def test_totals_follow_changes_and_ignore_repeated_loads(spark, scratch):
@@ -94,3 +94,24 @@ def test_lines_wait_for_their_order_across_a_restart(spark, scratch):
     found = sorted((r["order_id"], r["reason"]) for r in read_lines(spark, f"{scratch}/model", f"{scratch}/out").collect() if r["reason"])
     assert found == [("bad time", "bad_timestamp"), ("never", "expired"), ("no price", "no_price"), ("no product", "no_product"), ("too late", "expired")]
     assert sorted(r["order_id"] for r in spark.read.parquet(f"{scratch}/out/fact_sales").collect()) == ["early", "in time", "in time"]
+
+
+def test_a_batch_moves_its_lines_to_the_customers_and_nothing_else(spark):
+    keys = {"customer_id": "customer_key", "purchase_date": "date_key", "product_id": "product_key", "seller_id": "seller_key"}
+    stored = {c: spark.createDataFrame([], f"{c} {'date' if c == 'purchase_date' else 'string'}, {key} long") for c, key in keys.items()}
+    lookups = ready_lookups(spark, stored)
+    batch = spark.createDataFrame(
+        [("o", "c", "2018-01-01 00:00:00", "p", "s", 1.0, 2.0, True)],
+        "order_id string, customer_id string, order_purchase_timestamp string, product_id string, seller_id string, price double, freight_value double, has_order boolean",
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = with_keys(batch, lookups)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+        lookups["customer_id"].unpersist()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
