@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators import dimensions as dims
 from starmart.operators.facts import sales_fact
+from starmart.operators.joins import possible_matches
 from starmart.operators.keys import add_surrogate_key, remember_rows
 from starmart.sources.loads import add_load, published_loads, read_loaded
 from starmart.sources.tables import load_sources
@@ -56,7 +57,8 @@ def continued(stored: DataFrame, rows: DataFrame, grain: Sequence[str], key: str
     """
     spark = rows.sparkSession
     same = reduce(lambda a, b: a & b, [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in grain])
-    found = rows.select(*grain).distinct().alias("r").join(stored.alias("s"), same, "left").select("r.*", f"s.{key}")
+    known = possible_matches(stored, rows, grain)
+    found = rows.select(*grain).distinct().alias("r").join(known.alias("s"), same, "left").select("r.*", f"s.{key}")
     path = work_dir(spark, f"members_{key}")
     found.write.parquet(path)
     found = spark.read.schema(found.schema).parquet(path)
@@ -98,23 +100,24 @@ def monthly_exports(spark: SparkSession, source_dir: str) -> tuple[list[str], di
     tracking = spark.read.parquet(f"{source_dir.rstrip('/')}/order_tracking.parquet")
     month = F.date_format(parse_wallclock(F.col("exported_at")), "yyyy-MM").alias("load_month")
     months = tracking.select("order_id", month).where("load_month is not null")
-    orders = sources["purchase_orders"].join(months, "order_id")
-    buyers = orders.select("customer_id", "load_month").distinct()
-    parts = {
-        "purchase_orders": orders,
-        "order_items": sources["order_items"].join(orders.select("order_id", "load_month").distinct(), "order_id"),
-        "customers": sources["customers"].join(buyers, "customer_id"),
-    }
     root = work_dir(spark, "monthly_exports")
 
-    def write(name: str) -> DataFrame:
-        # Rows of a month lie together; a month that is too large for one task is spread over several.
-        rows = parts[name].select(*sources[name].columns, "load_month").hint("rebalance", "load_month")
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        # Each task puts the rows of its months apart as the join leaves them, so they are not moved again.
+        rows = rows.select(*sources[name].columns, "load_month")
         rows.write.partitionBy("load_month").parquet(f"{root}/{name}")
         return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
 
-    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        exports = dict(zip(parts, pool.map(write, parts)))
+    orders = write("purchase_orders", sources["purchase_orders"].join(months, "order_id"))
+
+    def write_with_orders(name: str, key: str) -> DataFrame:
+        in_months = orders.groupBy(key).agg(F.collect_set("load_month").alias("months"))
+        return write(name, sources[name].join(in_months.select(key, F.explode("months").alias("load_month")), key))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        items = pool.submit(write_with_orders, "order_items", "order_id")
+        customers = pool.submit(write_with_orders, "customers", "customer_id")
+        exports = {"purchase_orders": orders, "order_items": items.result(), "customers": customers.result()}
     return sorted(r[0] for r in exports["purchase_orders"].select("load_month").distinct().collect()), exports
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.timestamps import parse_wallclock
 from starmart.operators.facts import lines_from_model
 from starmart.operators.history import address_versions, valid_at, version_periods
+from starmart.operators.joins import possible_matches
 from starmart.plans.history import customer_address_history, delivery_address_check
 from starmart.plans.increments import incremental_model_load, loaded_model
 from starmart.plans.model import build_model
@@ -62,6 +63,15 @@ def test_loads_count_once(spark, scratch):
     assert read_loaded(spark, scratch, "t", "id long").count() == 3
 
 
+def test_possible_matches_keep_every_match_and_few_others(spark):
+    large = spark.range(20_000).selectExpr("if(id = 7, null, cast(id as string)) as a", "id % 3 as b", "id")
+    small = large.where("id % 100 = 7").select("a", "b")
+    found = {r["id"] for r in possible_matches(large, small, ["a", "b"]).collect()}
+    assert {i for i in range(20_000) if i % 100 == 7} <= found
+    assert len(found) < 2_000
+    assert possible_matches(large, small.limit(0), ["a", "b"]).count() == 0
+
+
 def test_monthly_loads_keep_keys_and_add_up_to_a_full_build(spark, sf001, scratch):
     first = incremental_model_load(spark, sf001, scratch)
     assert_matches_sql(first, reference_sql("incremental_model_load"), sf001)
